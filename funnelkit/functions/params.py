@@ -1,0 +1,21 @@
+"""Typed lookup in the ``event_params`` key/value array of a raw hit."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def event_param(key: str, slot: str, params: str = "event_params") -> Column:
+    """Value of parameter ``key`` read from one value slot (``int_value`` or ``string_value``).
+
+    The key match is exact.  A missing key, a NULL array, or a value stored only
+    in the other slot gives NULL.  A key that occurs more than once in one hit is
+    ambiguous and fails the query; repeats of keys nobody asks for are ignored.
+    The lookup stays inside the row, so it needs no join or shuffle.
+    """
+    matches = F.filter(F.col(params), lambda p: p["key"] == F.lit(key))
+    return F.when(
+        F.size(matches) > 1,
+        F.raise_error(F.lit(f"event parameter '{key}' occurs more than once in one hit")),
+    ).otherwise(F.get(matches, 0)["value"][slot])
