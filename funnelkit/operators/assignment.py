@@ -62,3 +62,44 @@ def attach_groups(df: DataFrame, groups: DataFrame) -> DataFrame:
     :func:`matched_arm`, which needs no join.
     """
     return df.join(groups.select("user_pseudo_id", "aa_group"), "user_pseudo_id", "left")
+
+
+# DuckDB statements below call ``farm_fingerprint(text) -> BIGINT``, which DuckDB
+# lacks; a caller registers it (for example from :func:`fingerprint64_text`).
+ASSIGNMENT_BODY_SQL = (
+    "SELECT user_pseudo_id, CASE WHEN farm_fingerprint(user_pseudo_id) % 2 = 0 THEN 'control' ELSE 'treatment' END "
+    "AS aa_group FROM (SELECT DISTINCT user_pseudo_id FROM stage_events)"
+)
+
+
+def with_assignment(select: str) -> str:
+    """DuckDB statement with the staging, session, flag and assignment layers as CTEs."""
+    from funnelkit.operators.sessions import FUNNEL_FLAGS_BODY_SQL, SESSIONS_BODY_SQL
+    from funnelkit.operators.staging import STAGED_EVENTS_CTE
+
+    return (
+        f"WITH {STAGED_EVENTS_CTE}, sessions AS ({SESSIONS_BODY_SQL}), funnel_flags AS ({FUNNEL_FLAGS_BODY_SQL}), "
+        f"test_groups AS ({ASSIGNMENT_BODY_SQL}), "
+        "enriched AS (SELECT f.user_pseudo_id, f.session_id, g.aa_group, s.device_category, s.traffic_source, "
+        "s.traffic_medium, s.country, f.reached_session_start, f.reached_view_item, f.reached_add_to_cart, "
+        "f.reached_begin_checkout, f.reached_purchase, f.revenue_usd, f.transaction_id, s.session_start_at "
+        "FROM funnel_flags f LEFT JOIN test_groups g ON f.user_pseudo_id = g.user_pseudo_id "
+        "LEFT JOIN sessions s ON f.user_pseudo_id = s.user_pseudo_id AND f.session_id = s.session_id) "
+        f"{select}"
+    )
+
+
+# DuckDB (needs farm_fingerprint): the assignment table.
+TEST_GROUPS_SQL = with_assignment("SELECT * FROM test_groups")
+
+# DuckDB: duplicated user ids of the assignment (none by construction; no hash needed).
+def _duplicate_users_sql() -> str:
+    from funnelkit.operators.staging import STAGED_EVENTS_CTE
+
+    return (
+        f"WITH {STAGED_EVENTS_CTE} SELECT user_pseudo_id AS value, count(*) AS n FROM "
+        "(SELECT DISTINCT user_pseudo_id FROM stage_events) WHERE user_pseudo_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"
+    )
+
+
+DUPLICATE_USERS_SQL = _duplicate_users_sql()

@@ -139,3 +139,78 @@ def rolling_aov(daily: DataFrame, width: int = 7) -> DataFrame:
         "aov_usd",
         F.when(F.count("aov_usd").over(w) == width, F.avg("aov_usd").over(w)).alias("rolling_aov_usd"),
     )
+
+
+# DuckDB: purchased item lines with hit context.
+ITEM_LINES_SQL = (
+    "SELECT event_date, event_name, user_pseudo_id, ecommerce.transaction_id AS transaction_id, "
+    "i.item_id, i.item_name, i.item_category, i.price_in_usd, i.quantity, i.item_revenue_in_usd "
+    "FROM (SELECT *, unnest(items) AS i FROM web_events WHERE event_name = 'purchase')"
+)
+
+_VIEWED = (
+    "SELECT i.item_category AS item_category, i.price_in_usd AS price_in_usd "
+    "FROM (SELECT unnest(items) AS i FROM web_events WHERE event_name = 'view_item') "
+    "WHERE i.item_category IN ('Apparel', 'Bags', 'Drinkware', 'Accessories', 'Office') "
+    "AND i.price_in_usd > 0 AND i.price_in_usd < 200"
+)
+
+# DuckDB: viewed prices in the core categories.
+VIEWED_ITEM_PRICES_SQL = _VIEWED
+
+# DuckDB: box-plot statistics per core category.
+PRICE_DISTRIBUTION_SQL = (
+    f"WITH p AS ({_VIEWED}), q AS (SELECT item_category, count(*) AS n, quantile_cont(price_in_usd, 0.25) AS q1, "
+    "quantile_cont(price_in_usd, 0.5) AS median, quantile_cont(price_in_usd, 0.75) AS q3 FROM p GROUP BY 1) "
+    "SELECT q.item_category, n, min(p.price_in_usd) FILTER (WHERE p.price_in_usd >= q1 - 1.5 * (q3 - q1)) AS whisker_lo, "
+    "q1, median, q3, max(p.price_in_usd) FILTER (WHERE p.price_in_usd <= q3 + 1.5 * (q3 - q1)) AS whisker_hi "
+    "FROM q JOIN p USING (item_category) GROUP BY q.item_category, n, q1, median, q3"
+)
+
+_PURCHASE_LINES = "SELECT unnest(items) AS i FROM web_events WHERE event_name = 'purchase'"
+
+# DuckDB: the twelve categories with most purchased revenue.
+CATEGORY_REVENUE_SQL = (
+    "SELECT i.item_category AS item_category, count(DISTINCT i.item_name) AS distinct_products, "
+    "round(sum(i.item_revenue_in_usd), 0) AS revenue_usd, round(avg(i.price_in_usd), 2) AS avg_price_usd, "
+    f"count(*) AS items_sold FROM ({_PURCHASE_LINES}) "
+    "WHERE i.item_category NOT IN ('(not set)', 'Uncategorized Items', '') "
+    "GROUP BY 1 ORDER BY revenue_usd DESC NULLS LAST, item_category LIMIT 12"
+)
+
+# DuckDB: the fifteen products with most purchased lines.
+TOP_PRODUCTS_SQL = (
+    "SELECT i.item_name AS item_name, i.item_category AS item_category, count(*) AS purchases, "
+    f"round(avg(i.price_in_usd), 2) AS avg_price_usd FROM ({_PURCHASE_LINES}) "
+    "WHERE i.item_name NOT IN ('(not set)', '') GROUP BY 1, 2 "
+    "ORDER BY purchases DESC, item_name ASC NULLS LAST, item_category ASC NULLS LAST LIMIT 15"
+)
+
+# DuckDB: per item id, lines viewed, added and purchased.
+PRODUCT_FUNNEL_SQL = (
+    "SELECT i.item_id AS item_id, count(*) FILTER (WHERE event_name = 'view_item') AS views, "
+    "count(*) FILTER (WHERE event_name = 'add_to_cart') AS adds_to_cart, "
+    "count(*) FILTER (WHERE event_name = 'purchase') AS purchases, "
+    "CAST(coalesce(sum(i.quantity) FILTER (WHERE event_name = 'purchase'), 0) AS BIGINT) AS quantity, "
+    "round(sum(i.item_revenue_in_usd) FILTER (WHERE event_name = 'purchase'), 2) AS revenue_usd "
+    "FROM (SELECT event_name, unnest(items) AS i FROM web_events "
+    "WHERE event_name IN ('view_item', 'add_to_cart', 'purchase')) GROUP BY 1"
+)
+
+_DAILY = (
+    "SELECT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS date, round(avg(ecommerce.purchase_revenue_in_usd), 2) AS aov_usd, "
+    "count(DISTINCT ecommerce.transaction_id) AS transactions FROM web_events "
+    "WHERE event_name = 'purchase' AND ecommerce.transaction_id IS NOT NULL GROUP BY 1"
+)
+
+# DuckDB: daily order value and transactions.
+DAILY_AOV_SQL = _DAILY
+
+# DuckDB: mean of the daily order values.
+PERIOD_AOV_SQL = f"SELECT avg(aov_usd) AS avg_aov_usd FROM ({_DAILY})"
+
+# DuckDB: centred seven-row moving order value.
+ROLLING_AOV_SQL = (
+    "SELECT date, aov_usd, CASE WHEN count(aov_usd) OVER w = 7 THEN avg(aov_usd) OVER w END AS rolling_aov_usd "
+    f"FROM ({_DAILY}) WINDOW w AS (ORDER BY date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)"
+)

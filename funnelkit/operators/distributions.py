@@ -135,3 +135,25 @@ def revenue_density(purchases: DataFrame, cap: float = 500.0, points: int = 1000
         (F.col("x0") + F.col("point_no") * F.col("dx")).alias("x"),
         (F.coalesce(F.col("_k"), F.lit(0.0)) / norm).alias("density"),
     )
+
+
+def _arm_sql(select: str) -> str:
+    from funnelkit.operators.assignment import with_assignment
+
+    return with_assignment(select)
+
+
+_PURCHASING = (
+    "SELECT f.user_pseudo_id, f.session_id, g.aa_group, f.revenue_usd FROM funnel_flags f "
+    "JOIN test_groups g ON f.user_pseudo_id = g.user_pseudo_id "
+    "WHERE f.reached_purchase = 1 AND f.revenue_usd IS NOT NULL AND f.revenue_usd > 0"
+)
+
+# DuckDB (needs farm_fingerprint): purchasing sessions with positive revenue and their arm.
+PURCHASING_SESSIONS_SQL = _arm_sql(_PURCHASING)
+
+# DuckDB (needs farm_fingerprint): count, exact median and mean of session revenue per arm.
+REVENUE_SUMMARY_SQL = _arm_sql(
+    f"SELECT aa_group, count(*) AS n, quantile_cont(revenue_usd, 0.5) AS median_usd, avg(revenue_usd) AS mean_usd "
+    f"FROM ({_PURCHASING}) GROUP BY 1"
+)

@@ -258,3 +258,94 @@ def experiment_cumulative_daily(events: DataFrame, hash: str = "farmhash64") ->
         z.alias("z_score"),
         normal_two_sided_p(z).alias("p_value"),
     )
+
+
+def _arm_sql(select: str) -> str:
+    from funnelkit.operators.assignment import with_assignment
+
+    return with_assignment(select)
+
+
+_Z = (
+    "(pt - pc) / sqrt(nullif(q * (1 - q) * (1.0::DOUBLE / nullif(nc, 0) + 1.0::DOUBLE / nullif(nt, 0)), 0))"
+)
+
+_GROUP_STATS = (
+    "SELECT aa_group, count(DISTINCT (user_pseudo_id, session_id)) FILTER (WHERE user_pseudo_id IS NOT NULL) AS sessions, "
+    "count(DISTINCT (user_pseudo_id, session_id)) FILTER (WHERE user_pseudo_id IS NOT NULL AND reached_purchase = 1) AS conversions, "
+    "sum(revenue_usd) AS revenue FROM enriched GROUP BY 1"
+)
+
+# DuckDB (needs farm_fingerprint): per-arm statistics in long form.
+EXPERIMENT_GROUP_STATS_SQL = _arm_sql(
+    "SELECT aa_group, sessions, conversions, conversions::DOUBLE / nullif(sessions, 0) AS conversion_rate, "
+    f"round(revenue, 2) AS revenue_usd, round(revenue / nullif(conversions, 0), 2) AS aov_usd FROM ({_GROUP_STATS})"
+)
+
+_PIVOT = (
+    "SELECT max(sessions) FILTER (WHERE aa_group = 'control') AS nc, max(conversions) FILTER (WHERE aa_group = 'control') AS xc, "
+    "max(revenue) FILTER (WHERE aa_group = 'control') AS rc, max(sessions) FILTER (WHERE aa_group = 'treatment') AS nt, "
+    "max(conversions) FILTER (WHERE aa_group = 'treatment') AS xt, max(revenue) FILTER (WHERE aa_group = 'treatment') AS rt "
+    f"FROM ({_GROUP_STATS})"
+)
+_RATES = (
+    "SELECT *, xc::DOUBLE / nullif(nc, 0) AS pc, xt::DOUBLE / nullif(nt, 0) AS pt, "
+    f"(xc + xt)::DOUBLE / nullif(nc + nt, 0) AS q FROM ({_PIVOT})"
+)
+
+# DuckDB (needs farm_fingerprint): the one-row experiment mart.
+EXPERIMENT_MART_SQL = _arm_sql(
+    "SELECT nc AS ctrl_sessions, xc AS ctrl_conversions, round(pc * 100, 4) AS ctrl_conversion_rate_pct, "
+    "round(rc, 2) AS ctrl_revenue_usd, round(rc / nullif(xc, 0), 2) AS ctrl_aov_usd, nt AS test_sessions, "
+    "xt AS test_conversions, round(pt * 100, 4) AS test_conversion_rate_pct, round(rt, 2) AS test_revenue_usd, "
+    "round(rt / nullif(xt, 0), 2) AS test_aov_usd, round((pt - pc) * 100, 4) AS absolute_lift_pct, "
+    "round((pt - pc) / nullif(pc, 0) * 100, 2) AS relative_lift_pct, round(z, 4) AS z_score, "
+    "abs(z) > 1.645 AS is_significant_90, abs(z) > 1.960 AS is_significant_95, abs(z) > 2.576 AS is_significant_99 "
+    f"FROM (SELECT *, {_Z} AS z FROM ({_RATES}))"
+)
+
+# DuckDB (needs farm_fingerprint): per-device comparison, without the p-value.
+EXPERIMENT_BY_DEVICE_SQL = _arm_sql(
+    "SELECT device_category, nc AS ctrl_sessions, xc AS ctrl_conversions, nt AS test_sessions, xt AS test_conversions, "
+    f"(pt - pc) * 100 AS absolute_lift_pct, {_Z} AS z_score FROM ("
+    "SELECT *, xc::DOUBLE / nullif(nc, 0) AS pc, xt::DOUBLE / nullif(nt, 0) AS pt, (xc + xt)::DOUBLE / nullif(nc + nt, 0) AS q FROM ("
+    "SELECT device_category, count(*) FILTER (WHERE aa_group = 'control' AND user_pseudo_id IS NOT NULL) AS nc, "
+    "count(*) FILTER (WHERE aa_group = 'control' AND user_pseudo_id IS NOT NULL AND reached_purchase = 1) AS xc, "
+    "count(*) FILTER (WHERE aa_group = 'treatment' AND user_pseudo_id IS NOT NULL) AS nt, "
+    "count(*) FILTER (WHERE aa_group = 'treatment' AND user_pseudo_id IS NOT NULL AND reached_purchase = 1) AS xt "
+    "FROM enriched GROUP BY 1))"
+)
+
+# DuckDB (needs farm_fingerprint): user-level comparison, without the p-value.
+USER_LEVEL_EXPERIMENT_SQL = _arm_sql(
+    "SELECT nc AS ctrl_users, xc AS ctrl_converters, nt AS test_users, xt AS test_converters, pc * 100 AS ctrl_rate_pct, "
+    f"pt * 100 AS test_rate_pct, {_Z} AS z_score FROM ("
+    "SELECT *, xc::DOUBLE / nullif(nc, 0) AS pc, xt::DOUBLE / nullif(nt, 0) AS pt, (xc + xt)::DOUBLE / nullif(nc + nt, 0) AS q FROM ("
+    "SELECT count(*) FILTER (WHERE aa_group = 'control') AS nc, count(*) FILTER (WHERE aa_group = 'control' AND conv = 1) AS xc, "
+    "count(*) FILTER (WHERE aa_group = 'treatment') AS nt, count(*) FILTER (WHERE aa_group = 'treatment' AND conv = 1) AS xt "
+    "FROM (SELECT user_pseudo_id, max(aa_group) AS aa_group, max(reached_purchase) AS conv FROM enriched "
+    "WHERE user_pseudo_id IS NOT NULL GROUP BY 1)))"
+)
+
+# DuckDB (needs farm_fingerprint): cumulative daily comparison, without the p-value.
+EXPERIMENT_CUMULATIVE_DAILY_SQL = _arm_sql(
+    f"SELECT date, nc AS ctrl_sessions, xc AS ctrl_conversions, nt AS test_sessions, xt AS test_conversions, {_Z} AS z_score FROM ("
+    "SELECT *, xc::DOUBLE / nullif(nc, 0) AS pc, xt::DOUBLE / nullif(nt, 0) AS pt, (xc + xt)::DOUBLE / nullif(nc + nt, 0) AS q FROM ("
+    "SELECT date, CAST(sum(dnc) OVER w AS BIGINT) AS nc, CAST(sum(dxc) OVER w AS BIGINT) AS xc, "
+    "CAST(sum(dnt) OVER w AS BIGINT) AS nt, CAST(sum(dxt) OVER w AS BIGINT) AS xt FROM ("
+    "SELECT CAST(session_start_at AS DATE) AS date, count(*) FILTER (WHERE aa_group = 'control') AS dnc, "
+    "count(*) FILTER (WHERE aa_group = 'control' AND reached_purchase = 1) AS dxc, "
+    "count(*) FILTER (WHERE aa_group = 'treatment') AS dnt, "
+    "count(*) FILTER (WHERE aa_group = 'treatment' AND reached_purchase = 1) AS dxt "
+    "FROM enriched WHERE user_pseudo_id IS NOT NULL GROUP BY 1) "
+    "WINDOW w AS (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)))"
+)
+
+# DuckDB (needs farm_fingerprint): Wald intervals per arm from the stored mart row.
+CONVERSION_INTERVALS_SQL = _arm_sql(
+    "SELECT aa_group, rate_pct, 1.96 * sqrt((rate_pct / 100) * (1 - rate_pct / 100) / nullif(n, 0)) * 100 AS half_width_pct, "
+    "rate_pct - 1.96 * sqrt((rate_pct / 100) * (1 - rate_pct / 100) / nullif(n, 0)) * 100 AS lower_pct, "
+    "rate_pct + 1.96 * sqrt((rate_pct / 100) * (1 - rate_pct / 100) / nullif(n, 0)) * 100 AS upper_pct FROM ("
+    "SELECT 'control' AS aa_group, round(pc * 100, 4) AS rate_pct, nc AS n FROM (" + _RATES + ") UNION ALL "
+    "SELECT 'treatment', round(pt * 100, 4), nt FROM (" + _RATES + "))"
+)

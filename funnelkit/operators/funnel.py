@@ -214,3 +214,99 @@ def daily_funnel_trend(events: DataFrame) -> DataFrame:
     """Funnel step counts and overall conversion per UTC date on which sessions started."""
     facts = session_facts(events).withColumn("date", utc_date("session_start_at"))
     return _segment_funnel(facts, ["date"])
+
+
+def _layers_sql(select: str) -> str:
+    from funnelkit.operators.sessions import _with_layers
+
+    return _with_layers(select)
+
+
+_STEP_SUMS = ", ".join(f"CAST(sum(f.reached_{s}) AS BIGINT) AS n_{s}" for s in FUNNEL_STEPS)
+_MATCHED = "FROM funnel_flags f LEFT JOIN sessions s ON f.user_pseudo_id IS NOT DISTINCT FROM s.user_pseudo_id AND f.session_id = s.session_id"
+_OVERALL = "round(100.0::DOUBLE * sum(f.reached_purchase) / nullif(count(*), 0), 2) AS overall_conversion_rate_pct"
+
+# DuckDB: funnel counts and conversion per session source and medium.
+FUNNEL_BY_SOURCE_MEDIUM_SQL = _layers_sql(
+    "SELECT CASE WHEN s.traffic_source IS NULL OR s.traffic_source = '' THEN '(not set)' ELSE s.traffic_source END AS source, "
+    "CASE WHEN s.traffic_medium IS NULL OR s.traffic_medium = '' THEN '(not set)' ELSE s.traffic_medium END AS medium, "
+    f"count(*) AS total_sessions, {_STEP_SUMS}, {_OVERALL} {_MATCHED} GROUP BY 1, 2"
+)
+
+# DuckDB: funnel counts and conversion per session country.
+FUNNEL_BY_COUNTRY_SQL = _layers_sql(
+    f"SELECT s.country AS country, count(*) AS total_sessions, {_STEP_SUMS}, {_OVERALL} {_MATCHED} GROUP BY 1"
+)
+
+# DuckDB: funnel counts and conversion per UTC session start date.
+DAILY_FUNNEL_TREND_SQL = _layers_sql(
+    f"SELECT CAST(s.session_start_at AS DATE) AS date, count(*) AS total_sessions, {_STEP_SUMS}, {_OVERALL} {_MATCHED} GROUP BY 1"
+)
+
+# DuckDB: sessions per funnel step over all segments.
+FUNNEL_TOTALS_SQL = _layers_sql(
+    "SELECT step_no, step, sessions, 100.0::DOUBLE * sessions / nullif(first_value(sessions) OVER (ORDER BY step_no), 0) AS pct_of_first "
+    "FROM (" + " UNION ALL ".join(
+        f"SELECT {i + 1}::BIGINT AS step_no, '{s}' AS step, CAST(sum(reached_{s}) AS BIGINT) AS sessions FROM funnel_flags"
+        for i, s in enumerate(FUNNEL_STEPS)
+    ) + ")"
+)
+
+# DuckDB: share of sessions lost between adjacent steps.
+FUNNEL_DROPOFF_SQL = _layers_sql(
+    "SELECT from_step, to_step, 100.0::DOUBLE * (a - b) / nullif(a, 0) AS dropoff_pct FROM ("
+    "SELECT step AS from_step, lead(step) OVER (ORDER BY step_no) AS to_step, sessions AS a, "
+    "lead(sessions) OVER (ORDER BY step_no) AS b FROM ("
+    + " UNION ALL ".join(
+        f"SELECT {i + 1} AS step_no, '{s}' AS step, CAST(sum(reached_{s}) AS BIGINT) AS sessions FROM funnel_flags"
+        for i, s in enumerate(FUNNEL_STEPS)
+    )
+    + ")) WHERE to_step IS NOT NULL"
+)
+
+# DuckDB: sessions and purchases per device over both arms.
+CONVERSION_BY_DEVICE_SQL = _layers_sql(
+    "SELECT CASE WHEN f.user_pseudo_id IS NULL THEN NULL ELSE s.device_category END AS device_category, "
+    "count(f.user_pseudo_id) AS sessions, CAST(sum(f.reached_purchase) AS BIGINT) AS purchases, "
+    "100.0::DOUBLE * sum(f.reached_purchase) / nullif(count(f.user_pseudo_id), 0) AS conv_pct "
+    f"{_MATCHED} GROUP BY 1"
+)
+
+
+def _arm_sql(select: str) -> str:
+    from funnelkit.operators.assignment import with_assignment
+
+    return with_assignment(select)
+
+
+_MART_BODY = (
+    "SELECT aa_group, device_category, total_sessions, n_session_start, n_view_item, n_add_to_cart, n_begin_checkout, "
+    "n_purchase, total_revenue_usd, "
+    "round(100.0::DOUBLE * n_view_item / nullif(n_session_start, 0), 2) AS view_item_rate_pct, "
+    "round(100.0::DOUBLE * n_add_to_cart / nullif(n_view_item, 0), 2) AS add_to_cart_rate_pct, "
+    "round(100.0::DOUBLE * n_begin_checkout / nullif(n_add_to_cart, 0), 2) AS begin_checkout_rate_pct, "
+    "round(100.0::DOUBLE * n_purchase / nullif(n_begin_checkout, 0), 2) AS purchase_rate_pct, "
+    "round(100.0::DOUBLE * n_purchase / nullif(total_sessions, 0), 2) AS overall_conversion_rate_pct, "
+    "round(total_revenue_usd / nullif(n_purchase, 0), 2) AS avg_order_value_usd, "
+    "round(total_revenue_usd / nullif(total_sessions, 0), 2) AS revenue_per_session_usd FROM ("
+    "SELECT aa_group, device_category, "
+    "count(DISTINCT (user_pseudo_id, session_id)) FILTER (WHERE user_pseudo_id IS NOT NULL) AS total_sessions, "
+    + ", ".join(f"CAST(sum(reached_{s}) AS BIGINT) AS n_{s}" for s in FUNNEL_STEPS)
+    + ", round(sum(revenue_usd), 2) AS total_revenue_usd FROM enriched GROUP BY 1, 2)"
+)
+
+# DuckDB (needs farm_fingerprint): the funnel mart.
+FUNNEL_MART_SQL = _arm_sql(_MART_BODY)
+
+# DuckDB (needs farm_fingerprint): mart rows with more purchases than checkouts.
+CHECK_EXPRESSION_SQL = _arm_sql(f"SELECT * FROM ({_MART_BODY}) WHERE NOT coalesce(n_purchase <= n_begin_checkout, true)")
+
+# DuckDB (needs farm_fingerprint): mean of the mart's rounded rates per device.
+MEAN_RATES_BY_DEVICE_SQL = _arm_sql(
+    "SELECT device_category, "
+    + ", ".join(f"avg({c}) AS {c}" for c in RATE_COLUMNS)
+    + f" FROM ({_MART_BODY}) GROUP BY 1"
+)
+
+# DuckDB (needs farm_fingerprint): the session-level enriched table.
+ENRICHED_SESSIONS_SQL = _arm_sql("SELECT * EXCLUDE (session_start_at) FROM enriched")

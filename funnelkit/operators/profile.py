@@ -185,3 +185,89 @@ def top_events(events: DataFrame, k: int = 20, steps: Sequence[str] = FUNNEL_STE
         .limit(k)
         .withColumn("is_funnel_step", F.coalesce(F.col("event_name").isin(list(steps)), F.lit(False)))
     )
+
+
+def _staged_sql(select: str) -> str:
+    from funnelkit.operators.staging import STAGED_EVENTS_CTE
+
+    return f"WITH {STAGED_EVENTS_CTE} {select}"
+
+
+def _sessions_sql(select: str) -> str:
+    from funnelkit.operators.sessions import _with_layers
+
+    return _with_layers(select)
+
+
+# DuckDB: one-row profile of the staged hits.
+DATASET_OVERVIEW_SQL = _staged_sql(
+    "SELECT count(*) AS total_events, count(DISTINCT user_pseudo_id) AS unique_users, "
+    "count(DISTINCT (user_pseudo_id, session_id)) FILTER (WHERE user_pseudo_id IS NOT NULL AND session_id IS NOT NULL) AS unique_sessions, "
+    "count(DISTINCT event_name) AS event_types, min(event_date) AS first_date, max(event_date) AS last_date, "
+    "count(DISTINCT transaction_id) FILTER (WHERE event_name = 'purchase') AS transactions, "
+    "round(coalesce(sum(CASE WHEN event_name = 'purchase' THEN revenue_usd END), 0), 2) AS total_revenue_usd "
+    "FROM stage_events"
+)
+
+# DuckDB: percentage of NULLs per profiled column.
+NULL_PROFILE_SQL = _staged_sql(
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, round(100.0::DOUBLE * count(*) FILTER (WHERE {c} IS NULL) / count(*), 1) AS null_pct FROM stage_events"
+        for c in NULL_PROFILE_COLUMNS
+    )
+)
+
+# DuckDB: hits per shard date.
+DAILY_EVENT_VOLUME_SQL = _staged_sql(
+    "SELECT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS date, count(*) AS events FROM stage_events GROUP BY 1"
+)
+
+# DuckDB: sessions and purchase hits per shard date.
+DAILY_SESSIONS_PURCHASES_SQL = _staged_sql(
+    "SELECT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS date, "
+    "count(DISTINCT (user_pseudo_id, session_id)) FILTER (WHERE user_pseudo_id IS NOT NULL) AS sessions, "
+    "count(*) FILTER (WHERE event_name = 'purchase') AS purchases "
+    "FROM stage_events WHERE session_id IS NOT NULL GROUP BY 1"
+)
+
+# DuckDB: hits per weekday of the shard date.
+EVENTS_BY_WEEKDAY_SQL = _staged_sql(
+    "SELECT CAST(dayofweek(d) + 1 AS BIGINT) AS dow_num, dayname(d) AS day_name, count(*) AS events "
+    "FROM (SELECT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS d FROM stage_events) GROUP BY 1, 2"
+)
+
+# DuckDB: hits per UTC hour.
+EVENTS_BY_HOUR_SQL = _staged_sql(
+    "SELECT CAST(hour(event_timestamp) AS BIGINT) AS hour, count(*) AS events FROM stage_events GROUP BY 1"
+)
+
+# DuckDB: users per session count, 30 smallest counts.
+SESSIONS_PER_USER_SQL = _staged_sql(
+    "SELECT sessions, count(*) AS users FROM (SELECT user_pseudo_id, count(DISTINCT session_id) AS sessions "
+    "FROM stage_events WHERE session_id IS NOT NULL GROUP BY user_pseudo_id) GROUP BY sessions ORDER BY sessions LIMIT 30"
+)
+
+# DuckDB: sessions per minute of duration, last bucket 60+.
+SESSION_DURATION_HISTOGRAM_SQL = _sessions_sql(
+    "SELECT CAST(least(session_duration_seconds // 60, 60) AS BIGINT) AS duration_min, count(*) AS sessions FROM sessions GROUP BY 1"
+)
+
+# DuckDB: sessions per pageview count, last bucket 20+.
+PAGEVIEW_HISTOGRAM_SQL = _sessions_sql(
+    "SELECT CAST(least(pageviews, 20) AS BIGINT) AS pageviews_bucket, count(*) AS sessions FROM sessions GROUP BY 1"
+)
+
+# DuckDB: engaged and other sessions with their shares.
+ENGAGEMENT_RATE_SQL = _sessions_sql(
+    "SELECT is_engaged, count(*) AS sessions, 100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS share_pct FROM sessions GROUP BY 1"
+)
+
+# DuckDB: sessions per device category.
+SESSIONS_BY_DEVICE_SQL = _sessions_sql("SELECT device_category, count(*) AS sessions FROM sessions GROUP BY 1")
+
+# DuckDB: the twenty most frequent event names.
+TOP_EVENTS_SQL = _staged_sql(
+    "SELECT event_name, count(*) AS cnt, coalesce(event_name IN ('session_start', 'view_item', 'add_to_cart', "
+    "'begin_checkout', 'purchase'), false) AS is_funnel_step FROM stage_events GROUP BY 1 "
+    "ORDER BY cnt DESC, event_name ASC NULLS LAST LIMIT 20"
+)

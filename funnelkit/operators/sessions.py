@@ -128,3 +128,55 @@ def session_attribute_conflicts(events: DataFrame, attributes: Sequence[str] = S
         .select(*SESSION_KEY, "c.attribute", "c.distinct_values", "c.chosen_value")
         .where(F.col("distinct_values") > 1)
     )
+
+
+def _duck_flag(step: str) -> str:
+    return f"CAST(max(CASE WHEN event_name = '{step}' THEN 1 ELSE 0 END) AS BIGINT) AS reached_{step}"
+
+
+# DuckDB body of the session table over ``stage_events``.
+SESSIONS_BODY_SQL = (
+    "SELECT user_pseudo_id, session_id, min(event_timestamp) AS session_start_at, "
+    "max(event_timestamp) AS session_end_at, "
+    "CAST((epoch_us(max(event_timestamp)) - epoch_us(min(event_timestamp))) // 1000000 AS BIGINT) AS session_duration_seconds, "
+    "count(*) FILTER (WHERE event_name = 'page_view') AS pageviews, "
+    "CAST(max(CASE WHEN session_engaged = '1' THEN 1 ELSE 0 END) AS BIGINT) AS is_engaged, "
+    + ", ".join(f"max({a}) AS {a}" for a in SESSION_ATTRIBUTES)
+    + " FROM stage_events WHERE session_id IS NOT NULL GROUP BY user_pseudo_id, session_id"
+)
+
+# DuckDB body of the funnel flags over ``stage_events``.
+FUNNEL_FLAGS_BODY_SQL = (
+    "SELECT user_pseudo_id, session_id, "
+    + ", ".join(_duck_flag(s) for s in FUNNEL_STEPS)
+    + ", max(CASE WHEN event_name = 'purchase' THEN revenue_usd END) AS revenue_usd"
+    ", max(CASE WHEN event_name = 'purchase' THEN transaction_id END) AS transaction_id"
+    " FROM stage_events WHERE session_id IS NOT NULL GROUP BY user_pseudo_id, session_id"
+)
+
+
+
+def _with_layers(select: str) -> str:
+    from funnelkit.operators.staging import STAGED_EVENTS_CTE
+
+    return (
+        f"WITH {STAGED_EVENTS_CTE}, sessions AS ({SESSIONS_BODY_SQL}), "
+        f"funnel_flags AS ({FUNNEL_FLAGS_BODY_SQL}) {select}"
+    )
+
+
+# DuckDB: the session table.
+SESSIONS_SQL = _with_layers("SELECT * FROM sessions")
+
+# DuckDB: the funnel flags.
+FUNNEL_FLAGS_SQL = _with_layers("SELECT * FROM funnel_flags")
+
+# DuckDB: sessions whose hits disagree on an attribute, with the value kept.
+ATTRIBUTE_CONFLICTS_SQL = _with_layers(
+    " UNION ALL ".join(
+        f"SELECT user_pseudo_id, session_id, '{a}' AS attribute, count(DISTINCT {a}) AS distinct_values, "
+        f"max({a}) AS chosen_value FROM stage_events WHERE session_id IS NOT NULL "
+        f"GROUP BY user_pseudo_id, session_id HAVING count(DISTINCT {a}) > 1"
+        for a in SESSION_ATTRIBUTES
+    )
+)

@@ -88,3 +88,15 @@ STAGED_EVENTS_SQL = (
     + ", ".join(f"{path} AS {name}" for name, path in STRUCT_FIELDS)
     + " FROM web_events"
 )
+
+# DuckDB common table expression naming the staging layer, for statements built on it.
+STAGED_EVENTS_CTE = f"stage_events AS ({STAGED_EVENTS_SQL})"
+
+# DuckDB: staged hits without a user id.
+NOT_NULL_USER_SQL = f"WITH {STAGED_EVENTS_CTE} SELECT * FROM stage_events WHERE user_pseudo_id IS NULL"
+
+# DuckDB: device categories outside the accepted list, with row counts.
+UNACCEPTED_DEVICE_SQL = (
+    f"WITH {STAGED_EVENTS_CTE} SELECT device_category AS value, count(*) AS n FROM stage_events "
+    "WHERE device_category IS NOT NULL AND device_category NOT IN ('desktop', 'mobile', 'tablet') GROUP BY 1"
+)

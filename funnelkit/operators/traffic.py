@@ -43,3 +43,36 @@ def top_countries(sessions: DataFrame, k: int = 15) -> DataFrame:
         .orderBy(F.desc("sessions"), "country")
         .limit(k)
     )
+
+
+def _sessions_sql(select: str) -> str:
+    from funnelkit.operators.sessions import _with_layers
+
+    return _with_layers(select)
+
+
+_PAIRS = (
+    "SELECT CASE WHEN traffic_source IS NULL OR traffic_source = '' THEN '(not set)' ELSE traffic_source END AS source, "
+    "CASE WHEN traffic_medium IS NULL OR traffic_medium = '' THEN '(not set)' ELSE traffic_medium END AS medium, "
+    "count(*) AS sessions FROM sessions GROUP BY 1, 2 ORDER BY sessions DESC, source, medium LIMIT 30"
+)
+
+# DuckDB: the thirty source and medium pairs with most sessions.
+TOP_SOURCE_MEDIUM_SQL = _sessions_sql(_PAIRS)
+
+# DuckDB: sessions per source over the top pairs, ten largest.
+TOP_SOURCES_SQL = _sessions_sql(
+    f"SELECT source, CAST(sum(sessions) AS BIGINT) AS sessions FROM ({_PAIRS}) GROUP BY source "
+    "ORDER BY sessions DESC, source LIMIT 10"
+)
+
+# DuckDB: sessions per medium over the top pairs.
+MEDIUM_BREAKDOWN_SQL = _sessions_sql(
+    f"SELECT medium, CAST(sum(sessions) AS BIGINT) AS sessions FROM ({_PAIRS}) GROUP BY medium"
+)
+
+# DuckDB: the fifteen countries with most sessions.
+TOP_COUNTRIES_SQL = _sessions_sql(
+    "SELECT country, count(*) AS sessions FROM sessions WHERE country NOT IN ('', '(not set)') "
+    "GROUP BY 1 ORDER BY sessions DESC, country LIMIT 15"
+)
