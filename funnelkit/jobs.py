@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators import commerce, distributions, experiment, funnel, profile, quality, sessions, traffic
 from funnelkit.operators.assignment import assign_groups, distinct_users
+from funnelkit.operators.staging import param_lookup_audit as audit_params
 from funnelkit.operators.staging import stage_events as flatten_stage
 from funnelkit.plans.layers import build_layer
+from funnelkit.sources import export_lines
 from funnelkit.sources.events import scan_event_shards
 from funnelkit.sources.tables import Warehouse
 
@@ -310,3 +312,30 @@ def period_aov(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_aov(spark: SparkSession, data_dir: str) -> DataFrame:
     return commerce.rolling_aov(commerce.daily_aov(raw_events(spark, data_dir)))
+
+
+def param_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the six staged parameters are stored in the raw hits."""
+    return audit_params(raw_events(spark, data_dir))
+
+
+# ---- CSV exports ------------------------------------------------------------
+
+
+def export_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "event_export_lines"))
+
+
+def load_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the CSV export lines; store typed rows and quarantined lines; return the rows."""
+    _utc(spark)
+    wh = Warehouse.for_session(spark)
+    parsed = wh.write(export_lines.parse_export_lines(export_lines_table(spark, data_dir)), "staging", "export_parse")
+    wh.write(export_lines.quarantined_lines(parsed), "staging", "export_quarantine")
+    return wh.write(export_lines.parsed_rows(parsed), "staging", "export_events")
+
+
+def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file line counts, parse outcomes and header check."""
+    _utc(spark)
+    return export_lines.export_file_summary(export_lines_table(spark, data_dir))

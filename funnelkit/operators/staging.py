@@ -100,3 +100,52 @@ UNACCEPTED_DEVICE_SQL = (
     f"WITH {STAGED_EVENTS_CTE} SELECT device_category AS value, count(*) AS n FROM stage_events "
     "WHERE device_category IS NOT NULL AND device_category NOT IN ('desktop', 'mobile', 'tablet') GROUP BY 1"
 )
+
+
+def param_lookup_audit(raw: DataFrame, params=REQUESTED_PARAMS) -> DataFrame:
+    """How each requested parameter is stored: present, in its slot, only in another slot, repeated.
+
+    One pass over the raw hits counts all keys at once; the one-row result is
+    unpivoted to a row per key.  NULL arrays count as having no keys.
+    """
+    aggs = []
+    for _, key, slot in params:
+        same = F.filter(F.col("event_params"), lambda p, k=key: p["key"] == F.lit(k))
+        in_slot = F.exists(same, lambda p, s=slot: p["value"][s].isNotNull())
+        has = F.size(same) > 0
+        aggs += [
+            F.count_if(has).alias(f"{key}__with"),
+            F.count_if(in_slot).alias(f"{key}__slot"),
+            F.count_if(has & ~in_slot).alias(f"{key}__other"),
+            F.count_if(F.size(same) > 1).alias(f"{key}__rep"),
+        ]
+    wide = raw.agg(F.count(F.lit(1)).alias("hits"), *aggs)
+    rows = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(key).alias("param_key"),
+                    F.col("hits"),
+                    F.col(f"{key}__with").alias("hits_with_key"),
+                    F.col(f"{key}__slot").alias("hits_expected_slot"),
+                    F.col(f"{key}__other").alias("hits_other_slot_only"),
+                    F.col(f"{key}__rep").alias("hits_repeated_key"),
+                )
+                for _, key, _ in params
+            ]
+        )
+    )
+    return wide.select(rows)
+
+
+# DuckDB: parameter storage audit over the raw hits.
+PARAM_LOOKUP_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{key}' AS param_key, count(*) AS hits, "
+    f"count(*) FILTER (WHERE len(list_filter(event_params, lambda p: p.key = '{key}')) > 0) AS hits_with_key, "
+    f"count(*) FILTER (WHERE len(list_filter(event_params, lambda p: p.key = '{key}' AND p.value.{slot} IS NOT NULL)) > 0) AS hits_expected_slot, "
+    f"count(*) FILTER (WHERE len(list_filter(event_params, lambda p: p.key = '{key}')) > 0 AND "
+    f"len(list_filter(event_params, lambda p: p.key = '{key}' AND p.value.{slot} IS NOT NULL)) = 0) AS hits_other_slot_only, "
+    f"count(*) FILTER (WHERE len(list_filter(event_params, lambda p: p.key = '{key}')) > 1) AS hits_repeated_key "
+    "FROM web_events"
+    for _, key, slot in REQUESTED_PARAMS
+)

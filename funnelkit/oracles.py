@@ -13,6 +13,7 @@ from funnelkit.operators import assignment, commerce, distributions, experiment,
 ORACLE_SQL: dict[str, str] = {
     "stage_events": staging.STAGED_EVENTS_SQL,
     "check_not_null": staging.NOT_NULL_USER_SQL,
+    "param_lookup_audit": staging.PARAM_LOOKUP_AUDIT_SQL,
     "check_accepted_values": staging.UNACCEPTED_DEVICE_SQL,
     "check_unique": assignment.DUPLICATE_USERS_SQL,
     "build_sessions": sessions.SESSIONS_SQL,
