@@ -108,10 +108,16 @@ def param_lookup_audit(raw: DataFrame, params=REQUESTED_PARAMS) -> DataFrame:
     One pass over the raw hits counts all keys at once; the one-row result is
     unpivoted to a row per key.  NULL arrays count as having no keys.
     """
+    def key_is(k: str):
+        return lambda p: p["key"] == F.lit(k)
+
+    def slot_set(s: str):
+        return lambda p: p["value"][s].isNotNull()
+
     aggs = []
     for _, key, slot in params:
-        same = F.filter(F.col("event_params"), lambda p, k=key: p["key"] == F.lit(k))
-        in_slot = F.exists(same, lambda p, s=slot: p["value"][s].isNotNull())
+        same = F.filter(F.col("event_params"), key_is(key))
+        in_slot = F.exists(same, slot_set(slot))
         has = F.size(same) > 0
         aggs += [
             F.count_if(has).alias(f"{key}__with"),
