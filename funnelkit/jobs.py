@@ -339,3 +339,59 @@ def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file line counts, parse outcomes and header check."""
     _utc(spark)
     return export_lines.export_file_summary(export_lines_table(spark, data_dir))
+
+
+# ---- multi-step plans -------------------------------------------------------
+
+
+def restage_shard_range(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Stage the daily export into a date-partitioned table, then rebuild shards ``start``..``end``.
+
+    Without a range, every shard date present in the export is rebuilt.
+    """
+    from funnelkit.plans.shards import StagedTable, restage_shard_range as restage
+
+    wh = Warehouse.for_session(spark)
+    raw = raw_events(spark, data_dir)
+    table = StagedTable(spark, wh.path("staging", "staged_events"))
+    if start is None or end is None:
+        bounds = raw.agg({"event_date": "min"}).collect()[0][0], raw.agg({"event_date": "max"}).collect()[0][0]
+        start, end = start or bounds[0], end or bounds[1]
+    if start is None:
+        return table.read()
+    return restage(table, raw, start, end)
+
+
+def merge_intraday_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert daily and intraday shards into the date-partitioned staged table."""
+    from funnelkit.plans.shards import StagedTable, merge_intraday_shards as merge
+
+    wh = Warehouse.for_session(spark)
+    table = StagedTable(spark, wh.path("staging", "staged_events"))
+    intraday = scan_event_shards(spark, table_path(data_dir, "intraday_events"))
+    return merge(table, raw_events(spark, data_dir), intraday)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen declared checks over the staged table and the layers built from it."""
+    from funnelkit.operators.assignment import assign_groups as groups_of
+    from funnelkit.plans.build import layer_quality_report
+
+    wh = Warehouse.for_session(spark)
+    stage = wh.write(staged(spark, data_dir), "staging", "staging_events")
+    tables = {
+        "staging_events": stage,
+        "sessions": wh.write(sessions.build_sessions(stage), "intermediate", "sessions"),
+        "funnel_flags": wh.write(sessions.funnel_flags(stage), "intermediate", "funnel_flags"),
+        "test_groups": wh.write(groups_of(distinct_users(stage)), "intermediate", "test_groups"),
+    }
+    tables["funnel_mart"] = funnel.funnel_mart_from_layers(tables["funnel_flags"], tables["test_groups"], tables["sessions"])
+    return layer_quality_report(tables)
+
+
+def run_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and test every layer in order; returns one row per model and test."""
+    from funnelkit.plans.build import build_report, run_full_build as build
+
+    result = build(raw_events(spark, data_dir), Warehouse.for_session(spark))
+    return build_report(spark, result)
