@@ -395,3 +395,63 @@ def run_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     result = build(raw_events(spark, data_dir), Warehouse.for_session(spark))
     return build_report(spark, result)
+
+
+# ---- streaming ------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    wh = Warehouse.for_session(spark)
+    return wh.path("streams", f"{name}_checkpoint"), wh.path("streams", name)
+
+
+def streaming_daily_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running hits per shard date from the daily export read as a stream."""
+    from funnelkit.streaming import jobs as streams
+    from funnelkit.streaming.sinks import BatchLog
+    from funnelkit.streaming.sources import stream_events
+
+    _utc(spark)
+    checkpoint, out = _stream_dirs(spark, "daily_event_volume")
+    sink = BatchLog(spark, out)
+    streams.run_daily_volume(stream_events(spark, table_path(data_dir, "web_events")), sink, checkpoint)
+    return streams.daily_volume_table(sink)
+
+
+def streaming_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session table maintained from hits read as a stream."""
+    from funnelkit.streaming import jobs as streams
+    from funnelkit.streaming.sinks import BatchLog
+    from funnelkit.streaming.sources import stream_events
+
+    _utc(spark)
+    checkpoint, out = _stream_dirs(spark, "sessions")
+    sink = BatchLog(spark, out)
+    streams.run_session_rollup(stream_events(spark, table_path(data_dir, "web_events")), sink, checkpoint)
+    return streams.sessions_table(sink)
+
+
+def streaming_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel step counts per arm and device maintained from hits read as a stream."""
+    from funnelkit.streaming import jobs as streams
+    from funnelkit.streaming.sinks import BatchLog
+    from funnelkit.streaming.sources import stream_events
+
+    _utc(spark)
+    checkpoint, out = _stream_dirs(spark, "funnel_counts")
+    sink = BatchLog(spark, out)
+    streams.run_funnel_counts(stream_events(spark, table_path(data_dir, "web_events")), sink, checkpoint)
+    return streams.funnel_counts_table(sink)
+
+
+def stream_intraday_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily export staged, intraday files streamed in; returns the staged table."""
+    from funnelkit.streaming import jobs as streams
+    from funnelkit.streaming.sources import stream_events
+
+    _utc(spark)
+    checkpoint, out = _stream_dirs(spark, "intraday_staged")
+    table = streams.IntradayStagedTable(spark, out)
+    table.load_daily(raw_events(spark, data_dir))
+    streams.run_intraday_ingest(stream_events(spark, table_path(data_dir, "intraday_events")), table, checkpoint)
+    return table.read()
