@@ -455,3 +455,10 @@ def stream_intraday_events(spark: SparkSession, data_dir: str) -> DataFrame:
     table.load_daily(raw_events(spark, data_dir))
     streams.run_intraday_ingest(stream_events(spark, table_path(data_dir, "intraday_events")), table, checkpoint)
     return table.read()
+
+
+def run_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every exploratory report from shared stored layers; returns the index of reports."""
+    from funnelkit.plans.report import run_eda_report as report
+
+    return report(spark, raw_events(spark, data_dir), Warehouse.for_session(spark))
