@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions.params import event_param
 
 # (output column, parameter key, value slot) of the six parameters that are staged.
 REQUESTED_PARAMS = [
@@ -37,16 +36,39 @@ STRUCT_FIELDS = [
 MISSING_LABELS = ["", "(not set)"]
 
 
+def requested_params(raw: DataFrame, params=REQUESTED_PARAMS) -> DataFrame:
+    """Add ``_params``: a map from each requested key to its value struct.
+
+    One pass keeps the requested keys (repeats of other keys, such as
+    ``ignore_referrer``, are dropped here) and builds a map of them.  A
+    requested key that occurs twice in one hit fails the query: building the
+    map raises on a duplicate key, and should duplicates be configured to be
+    tolerated, comparing the sizes of the list and the map still catches it.
+    """
+    keys = [k for _, k, _ in params]
+    kept = raw.withColumn("_req", F.filter(F.col("event_params"), lambda p: p["key"].isin(keys)))
+    return kept.withColumn("_params", F.map_from_entries("_req")).withColumn("_nreq", F.size("_req")).drop("_req")
+
+
+def _lookup(key: str, slot: str) -> Column:
+    repeated = F.size("_params") < F.col("_nreq")
+    return F.when(repeated, F.raise_error(F.lit(f"event parameter '{key}' occurs more than once in one hit"))).otherwise(
+        F.col("_params")[key][slot]
+    )
+
+
 def flatten_events(raw: DataFrame) -> DataFrame:
     """One flat row per raw hit (row count kept, repeats kept).
 
     The hit time becomes a timestamp from its microseconds; the six requested
-    parameters are read from their typed slot (see :func:`event_param`); ten
-    struct fields are lifted and renamed.  Text is passed through untouched.
+    parameters are read from their typed slot (a missing key, a NULL array or a
+    value only in the other slot gives NULL); ten struct fields are lifted and
+    renamed.  Text is passed through untouched.
     """
-    params = {name: event_param(key, slot).alias(name) for name, key, slot in REQUESTED_PARAMS}
+    withp = requested_params(raw)
+    params = {name: _lookup(key, slot).alias(name) for name, key, slot in REQUESTED_PARAMS}
     structs = {name: F.col(path).alias(name) for name, path in STRUCT_FIELDS}
-    return raw.select(
+    return withp.select(
         F.col("event_date"),
         F.timestamp_micros(F.col("event_timestamp")).alias("event_timestamp"),
         F.col("event_name"),

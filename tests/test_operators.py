@@ -5,7 +5,6 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from funnelkit.functions.columns import round_half_away
 from funnelkit.operators import commerce, experiment, funnel, profile, quality, sessions, traffic
@@ -192,7 +191,7 @@ def test_param_lookup_slots(spark):
 
 def test_repeated_requested_key_fails(spark):
     raw = _raw(spark, [p("ga_session_id", i=7), p("ga_session_id", i=8)])
-    with pytest.raises(Exception, match="more than once"):
+    with pytest.raises(Exception, match="more than once|DUPLICATED_MAP_KEY|Duplicate map key"):
         flatten_events(raw).collect()
 
 
