@@ -101,32 +101,29 @@ def funnel_flags(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Data
 def session_attribute_conflicts(events: DataFrame, attributes: Sequence[str] = SESSION_ATTRIBUTES) -> DataFrame:
     """Sessions whose hits disagree on an attribute, with the value the session table keeps.
 
-    Counts distinct non-NULL values per (session, attribute) with one grouped
-    aggregate (exact distinct counts, planned by Spark as a partial
-    aggregation on the distinct values), then unpivots the attributes to rows
-    and keeps those with more than one value.
+    Unpivots each hit to one (session, attribute, value) row per non-NULL
+    attribute, removes repeated values (a distinct with map-side partial
+    aggregation, so a map task ships each value of a session once), then
+    counts values and takes the greatest per (session, attribute).  Unlike
+    several exact distinct counts in one aggregate, this needs no row
+    expansion per counted column and holds no per-session value sets, so a
+    session with a large share of all hits stays cheap.
     """
-    aggs = []
-    for a in attributes:
-        aggs.append(F.count_distinct(a).alias(f"{a}__n"))
-        aggs.append(F.max(a).alias(f"{a}__max"))
-    wide = in_session_events(events).groupBy(*SESSION_KEY).agg(*aggs)
     stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(a).alias("attribute"),
-                    F.col(f"{a}__n").alias("distinct_values"),
-                    F.col(f"{a}__max").alias("chosen_value"),
-                )
-                for a in attributes
-            ]
-        )
+        F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes])
     ).alias("c")
+    values = (
+        in_session_events(events)
+        .select(*SESSION_KEY, stacked)
+        .select(*SESSION_KEY, "c.attribute", "c.value")
+        .where(F.col("value").isNotNull())
+        .distinct()
+    )
     return (
-        wide.select(*SESSION_KEY, stacked)
-        .select(*SESSION_KEY, "c.attribute", "c.distinct_values", "c.chosen_value")
+        values.groupBy(*SESSION_KEY, "attribute")
+        .agg(F.count(F.lit(1)).alias("distinct_values"), F.max("value").alias("chosen_value"))
         .where(F.col("distinct_values") > 1)
+        .select(*SESSION_KEY, "attribute", "distinct_values", "chosen_value")
     )
 
 

@@ -10,15 +10,11 @@ large state).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from funnelkit.functions.columns import shard_date
-from funnelkit.functions.farmhash import fingerprint64_text
+from funnelkit.operators.assignment import matched_arm
 from funnelkit.operators.staging import in_session_events, stage_events
 from funnelkit.plans.shards import StagedTable
 from funnelkit.schemas import FUNNEL_STEPS, SESSION_ATTRIBUTES, SESSION_KEY, STAGED_EVENT_DDL
@@ -31,9 +27,9 @@ SESSION_STATE_SCHEMA = (
     "pageviews bigint, is_engaged bigint, " + ", ".join(f"{a} string" for a in SESSION_ATTRIBUTES)
 )
 
-SEGMENT_DELTA_SCHEMA = (
-    "aa_group string, device_category string, rows bigint, total_sessions bigint, "
-    + ", ".join(f"n_{s} bigint" for s in FUNNEL_STEPS)
+SESSION_FUNNEL_SCHEMA = (
+    "user_pseudo_id string, session_id bigint, device_category string, "
+    + ", ".join(f"reached_{s} bigint" for s in FUNNEL_STEPS)
 )
 
 
@@ -104,70 +100,53 @@ def sessions_table(sink: BatchLog) -> DataFrame:
 # ---- funnel counts per arm and device ----------------------------------------------
 
 
-def _arm(user) -> str | None:
-    if user is None:
-        return None
-    return "control" if fingerprint64_text(user) % 2 == 0 else "treatment"
-
+def session_funnel_state_stream(hits: DataFrame) -> DataFrame:
+    """Per session, its device (greatest so far) and a 0/1 flag per funnel step.
 
-def _segment_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Move one session between (arm, device) segments as its hits arrive.
-
-    The state holds the session's device (greatest value so far) and step
-    flags.  Each call emits the session's old contribution negated and its new
-    contribution, so summing the deltas of all batches gives the segment
-    counts; a session counts once however many batches its hits span.
+    A streaming aggregation in update mode: Spark's state store keeps one row
+    per session and each micro-batch emits the sessions its hits touched with
+    their merged state, so a session counts once however many batches its
+    hits span.  Everything stays in the JVM.
     """
-    user, _session = key
-    old = state.get if state.exists else None
-    device = old[0] if old else None
-    flags = list(old[1:]) if old else [0] * len(FUNNEL_STEPS)
-    for pdf in batches:
-        d = pdf["device_category"].dropna()
-        if len(d):
-            top = max(d)
-            device = top if device is None or top > device else device
-        names = set(pdf["event_name"].dropna())
-        flags = [max(f, int(s in names)) for f, s in zip(flags, FUNNEL_STEPS)]
-    state.update((device, *flags))
-    arm = _arm(user)
-    seg_device = device if user is not None else None
-    known = 1 if user is not None else 0
-    rows = []
-    if old:
-        old_device = old[0] if user is not None else None
-        rows.append((arm, old_device, -1, -known, *[-f for f in old[1:]]))
-    rows.append((arm, seg_device, 1, known, *flags))
-    cols = ["aa_group", "device_category", "rows", "total_sessions", *[f"n_{s}" for s in FUNNEL_STEPS]]
-    yield pd.DataFrame(rows, columns=cols)
-
-
-def segment_delta_stream(hits: DataFrame) -> DataFrame:
-    """Per-session segment deltas from a stateful Python operator keyed by session."""
-    events = in_session_events(stage_events(hits)).select(*SESSION_KEY, "event_name", "device_category")
-    state_schema = "device_category string, " + ", ".join(f"f_{s} bigint" for s in FUNNEL_STEPS)
-    return events.groupBy(*SESSION_KEY).applyInPandasWithState(
-        _segment_deltas, SEGMENT_DELTA_SCHEMA, state_schema, "append", GroupStateTimeout.NoTimeout
+    events = in_session_events(stage_events(hits))
+    name = F.col("event_name")
+    return events.groupBy(*SESSION_KEY).agg(
+        F.max("device_category").alias("device_category"),
+        *[
+            F.max(F.when(name == F.lit(s), F.lit(1)).otherwise(F.lit(0))).cast("long").alias(f"reached_{s}")
+            for s in FUNNEL_STEPS
+        ],
     )
 
 
 def run_funnel_counts(hits: DataFrame, sink: BatchLog, checkpoint: str, available_now: bool = True):
-    """Start the funnel counts; each micro-batch stores its summed deltas per segment."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        keys = ["aa_group", "device_category"]
-        measures = ["rows", "total_sessions", *[f"n_{s}" for s in FUNNEL_STEPS]]
-        sink.write(df.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures]), batch_id)
-
-    writer = segment_delta_stream(hits).writeStream.outputMode("append").foreachBatch(write)
+    """Start the funnel counts; each micro-batch upserts the session states it changed."""
+    writer = session_funnel_state_stream(hits).writeStream.outputMode("update").foreachBatch(lambda df, b: sink.write(df, b))
     return _run(writer, checkpoint, available_now)
 
 
 def funnel_counts_table(sink: BatchLog) -> DataFrame:
-    """Current step counts per (arm, device) segment holding at least one session."""
-    measures = ["rows", "total_sessions", *[f"n_{s}" for s in FUNNEL_STEPS]]
-    totals = sink.totals(SEGMENT_DELTA_SCHEMA, ["aa_group", "device_category"], measures)
-    return totals.where(F.col("rows") > 0).drop("rows")
+    """Current step counts per (arm, device) segment holding at least one session.
+
+    The arm is a function of the user id and a NULL user belongs to no arm
+    and no device, as in the funnel mart; the segment sums are one grouped
+    aggregate with map-side partial aggregation over the current sessions.
+    """
+    s = sink.latest(SESSION_FUNNEL_SCHEMA, SESSION_KEY)
+    known = F.col("user_pseudo_id").isNotNull()
+    return (
+        s.select(
+            matched_arm("user_pseudo_id").alias("aa_group"),
+            F.when(known, F.col("device_category")).alias("device_category"),
+            "user_pseudo_id",
+            *[f"reached_{st}" for st in FUNNEL_STEPS],
+        )
+        .groupBy("aa_group", "device_category")
+        .agg(
+            F.count("user_pseudo_id").alias("total_sessions"),
+            *[F.sum(f"reached_{st}").cast("long").alias(f"n_{st}") for st in FUNNEL_STEPS],
+        )
+    )
 
 
 # ---- intraday ingest ---------------------------------------------------------------

@@ -43,11 +43,6 @@ class BatchLog:
         w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
         return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
 
-    def totals(self, schema: str, keys: list[str], measures: list[str]) -> DataFrame:
-        """Per key, the sum of each measure over all batches (a table maintained by deltas)."""
-        rows = self.read(schema)
-        return rows.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
-
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
