@@ -255,6 +255,11 @@ def user_level_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.user_level_experiment(staged(spark, data_dir))
 
 
+def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square test that users and sessions split 50/50 between the arms."""
+    return experiment.sample_ratio_check(staged(spark, data_dir))
+
+
 def experiment_cumulative_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.experiment_cumulative_daily(staged(spark, data_dir))
 

@@ -16,6 +16,7 @@ from funnelkit.functions.stats import normal_two_sided_p, pooled_z
 from funnelkit.operators.assignment import matched_arm
 from funnelkit.operators.funnel import enrich_sessions
 from funnelkit.operators.sessions import session_facts
+from funnelkit.operators.staging import STAGED_EVENTS_SQL
 
 ARM_PREFIX = {"control": "ctrl", "treatment": "test"}
 STAT_COLUMNS = ["sessions", "conversions", "conversion_rate", "revenue_usd", "aov_usd"]
@@ -260,6 +261,64 @@ def experiment_cumulative_daily(events: DataFrame, hash: str = "farmhash64") ->
     )
 
 
+def sample_ratio_check(
+    events: DataFrame, hash: str = "farmhash64", control_share: float = 0.5, alpha: float = 0.001
+) -> DataFrame:
+    """Sample-ratio mismatch test of the split, for users and for sessions.
+
+    A split that does not match its design (for example a hash applied to a
+    filtered population, or arms logged differently) biases every readout, so
+    the observed counts per arm are tested against the designed control
+    share with a one-degree-of-freedom chi-square test.  Users are the
+    distinct non-NULL user ids of the hits (the assignment's population);
+    sessions are the (user, session) pairs with both known.
+
+    One pass: sessions are counted per user (distinct (user, session) pairs,
+    deduplicated map-side), the arm is derived per user, and a global
+    aggregate gives both units, so a heavy user reaches the last step as one
+    row.  ``srm_detected`` is true when the p-value is below ``alpha``.
+    """
+    per_user = (
+        events.where(F.col("user_pseudo_id").isNotNull())
+        .groupBy("user_pseudo_id")
+        .agg(F.count_distinct("session_id").alias("sessions"))
+        .withColumn("aa_group", matched_arm("user_pseudo_id", hash))
+    )
+    is_c = F.col("aa_group") == F.lit("control")
+    is_t = F.col("aa_group") == F.lit("treatment")
+    counts = per_user.agg(
+        F.count_if(is_c).alias("users_c"),
+        F.count_if(is_t).alias("users_t"),
+        F.coalesce(F.sum(F.when(is_c, F.col("sessions"))), F.lit(0)).cast("long").alias("sessions_c"),
+        F.coalesce(F.sum(F.when(is_t, F.col("sessions"))), F.lit(0)).cast("long").alias("sessions_t"),
+    )
+    units = F.explode(
+        F.array(
+            F.struct(F.lit("users").alias("unit"), F.col("users_c").alias("c"), F.col("users_t").alias("t")),
+            F.struct(F.lit("sessions").alias("unit"), F.col("sessions_c").alias("c"), F.col("sessions_t").alias("t")),
+        )
+    ).alias("u")
+    rows = counts.select(units).select("u.*")
+    total = (F.col("c") + F.col("t")).cast("double")
+    exp_c = total * F.lit(control_share)
+    exp_t = total * F.lit(1.0 - control_share)
+    chi2 = F.when(
+        total > 0,
+        (F.col("c") - exp_c) * (F.col("c") - exp_c) / exp_c + (F.col("t") - exp_t) * (F.col("t") - exp_t) / exp_t,
+    )
+    p = normal_two_sided_p(F.sqrt(chi2))
+    return rows.select(
+        "unit",
+        F.col("c").alias("control"),
+        F.col("t").alias("treatment"),
+        F.lit(control_share).alias("expected_control_share"),
+        safe_divide(F.col("c"), total).alias("control_share"),
+        chi2.alias("chi_square"),
+        p.alias("p_value"),
+        (p < F.lit(alpha)).alias("srm_detected"),
+    )
+
+
 def _arm_sql(select: str) -> str:
     from funnelkit.operators.assignment import with_assignment
 
@@ -349,3 +408,19 @@ CONVERSION_INTERVALS_SQL = _arm_sql(
     "SELECT 'control' AS aa_group, round(pc * 100, 4) AS rate_pct, nc AS n FROM (" + _RATES + ") UNION ALL "
     "SELECT 'treatment', round(pt * 100, 4), nt FROM (" + _RATES + "))"
 )
+
+# DuckDB (needs farm_fingerprint): observed split and chi-square statistic per unit, without the p-value.
+SAMPLE_RATIO_SQL = (
+    "WITH s AS (SELECT * FROM (" + STAGED_EVENTS_SQL + ") WHERE user_pseudo_id IS NOT NULL), "
+    "u AS (SELECT user_pseudo_id, count(DISTINCT session_id) AS sessions, "
+    "CASE WHEN farm_fingerprint(user_pseudo_id) % 2 = 0 THEN 'control' ELSE 'treatment' END AS aa_group "
+    "FROM s GROUP BY 1), "
+    "c AS (SELECT 'users' AS unit, count(*) FILTER (WHERE aa_group = 'control') AS control, "
+    "count(*) FILTER (WHERE aa_group = 'treatment') AS treatment FROM u "
+    "UNION ALL SELECT 'sessions', coalesce(sum(sessions) FILTER (WHERE aa_group = 'control'), 0), "
+    "coalesce(sum(sessions) FILTER (WHERE aa_group = 'treatment'), 0) FROM u) "
+    "SELECT unit, CAST(control AS BIGINT) AS control, CAST(treatment AS BIGINT) AS treatment, "
+    "0.5 AS expected_control_share, control / nullif(control + treatment, 0) AS control_share, "
+    "CASE WHEN control + treatment > 0 THEN (control - (control + treatment) * 0.5) ^ 2 / ((control + treatment) * 0.5) "
+    "+ (treatment - (control + treatment) * 0.5) ^ 2 / ((control + treatment) * 0.5) END AS chi_square FROM c"
+)

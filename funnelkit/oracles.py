@@ -63,6 +63,7 @@ HASHED_SQL: dict[str, str] = {
     "experiment_by_device": experiment.EXPERIMENT_BY_DEVICE_SQL,
     "user_level_experiment": experiment.USER_LEVEL_EXPERIMENT_SQL,
     "experiment_cumulative_daily": experiment.EXPERIMENT_CUMULATIVE_DAILY_SQL,
+    "sample_ratio_check": experiment.SAMPLE_RATIO_SQL,
     "conversion_intervals": experiment.CONVERSION_INTERVALS_SQL,
     "purchasing_sessions": distributions.PURCHASING_SESSIONS_SQL,
     "revenue_summary": distributions.REVENUE_SUMMARY_SQL,
