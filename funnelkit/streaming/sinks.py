@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.sources.tables import _exists
@@ -36,12 +36,15 @@ class BatchLog:
     def latest(self, schema: str, keys: list[str]) -> DataFrame:
         """Per key, the row of the newest batch that wrote it (an upserted table).
 
-        Each batch holds at most one row per key, so ordering by batch id
-        picks the current value; the window is partitioned by the key.
+        Each batch holds at most one row per key, so the row with the largest
+        batch id is the current value.  ``max_by`` is combined map-side, so a
+        key rewritten by many batches ships one partial row per map task.
         """
         rows = self.read(schema)
-        w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-        return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+        values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+        newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+        out = {c: F.col(c) for c in keys} | {c: F.col(f"_v.{c}").alias(c) for c in values}
+        return rows.groupBy(*keys).agg(newest).select(*[out[c] for c in rows.columns if c != "batch_id"])
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
