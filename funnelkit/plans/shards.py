@@ -41,10 +41,15 @@ class StagedTable:
         return self.read().select("event_date").distinct()
 
     def replace_dates(self, rows: DataFrame) -> None:
-        """Replace every date present in ``rows`` by exactly those rows; other dates are untouched."""
+        """Replace every date present in ``rows`` by exactly those rows; other dates are untouched.
+
+        No shuffle: each task writes the dates it holds (the writer sorts a
+        task's rows by date locally).  The export is sharded by day, so a task
+        mostly holds one date and a day's files number about its input splits;
+        shuffling by date instead would send a whole day to one task.
+        """
         (
             rows.select(*COLUMNS)
-            .repartition("event_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date")
