@@ -85,6 +85,33 @@ def pivot_groups(stats: DataFrame, measures=STAT_COLUMNS) -> DataFrame:
     return stats.agg(*cols)
 
 
+def two_proportion_ztest(wide: DataFrame) -> DataFrame:
+    """Add the pooled conversion rate and the unrounded pooled z of treatment against control.
+
+    ``q = (x_c + x_t) / (n_c + n_t)`` and ``z = (p_t - p_c) / sqrt(q (1 - q) (1/n_c + 1/n_t))``,
+    without continuity correction; a zero denominator gives NULL.
+    """
+    return wide.withColumns(
+        {
+            "pooled_rate": safe_divide(
+                F.col("ctrl_conversions") + F.col("test_conversions"), F.col("ctrl_sessions") + F.col("test_sessions")
+            ),
+            "z_score": pooled_z("ctrl_conversions", "ctrl_sessions", "test_conversions", "test_sessions"),
+        }
+    )
+
+
+def conversion_lift(wide: DataFrame) -> DataFrame:
+    """Add the absolute lift in points (4 dp) and the relative lift in percent (2 dp)."""
+    pc, pt = F.col("ctrl_conversion_rate"), F.col("test_conversion_rate")
+    return wide.withColumns(
+        {
+            "absolute_lift_pct": round_half_away((pt - pc) * F.lit(100.0), 4),
+            "relative_lift_pct": round_half_away(safe_divide(pt - pc, pc) * F.lit(100.0), 2),
+        }
+    )
+
+
 def experiment_results(wide: DataFrame) -> DataFrame:
     """The one-row experiment mart from the pivoted statistics.
 
@@ -92,9 +119,9 @@ def experiment_results(wide: DataFrame) -> DataFrame:
     percent to 2 dp, pooled z to 4 dp.  Significance flags compare the
     unrounded |z| with 1.645, 1.960 and 2.576; a NULL z gives NULL flags.
     """
+    tested = conversion_lift(two_proportion_ztest(wide))
     pc, pt = F.col("ctrl_conversion_rate"), F.col("test_conversion_rate")
-    z = pooled_z("ctrl_conversions", "ctrl_sessions", "test_conversions", "test_sessions")
-    out = wide.select(
+    out = tested.select(
         "ctrl_sessions",
         "ctrl_conversions",
         round_half_away(pc * F.lit(100.0), 4).alias("ctrl_conversion_rate_pct"),
@@ -105,9 +132,9 @@ def experiment_results(wide: DataFrame) -> DataFrame:
         round_half_away(pt * F.lit(100.0), 4).alias("test_conversion_rate_pct"),
         "test_revenue_usd",
         "test_aov_usd",
-        round_half_away((pt - pc) * F.lit(100.0), 4).alias("absolute_lift_pct"),
-        round_half_away(safe_divide(pt - pc, pc) * F.lit(100.0), 2).alias("relative_lift_pct"),
-        z.alias("_z"),
+        "absolute_lift_pct",
+        "relative_lift_pct",
+        F.col("z_score").alias("_z"),
     )
     return out.select(
         *EXPERIMENT_COLUMNS[:12],

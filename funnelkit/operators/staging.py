@@ -57,29 +57,37 @@ def _lookup(key: str, slot: str) -> Column:
     )
 
 
+def extract_event_params(raw: DataFrame, params=REQUESTED_PARAMS) -> DataFrame:
+    """Add one typed column per requested parameter, read from its value slot.
+
+    A missing key, a NULL array or a value only in the other slot gives NULL;
+    a requested key repeated within one hit fails the query.
+    """
+    withp = requested_params(raw, params)
+    return withp.withColumns({name: _lookup(key, slot) for name, key, slot in params}).drop("_params", "_nreq")
+
+
+def unpack_structs(raw: DataFrame, fields=STRUCT_FIELDS) -> DataFrame:
+    """Add the nested struct fields as top-level columns under their staging names."""
+    return raw.withColumns({name: F.col(path) for name, path in fields})
+
+
 def flatten_events(raw: DataFrame) -> DataFrame:
     """One flat row per raw hit (row count kept, repeats kept).
 
     The hit time becomes a timestamp from its microseconds; the six requested
-    parameters are read from their typed slot (a missing key, a NULL array or a
-    value only in the other slot gives NULL); ten struct fields are lifted and
-    renamed.  Text is passed through untouched.
+    parameters are read from their typed slot (:func:`extract_event_params`);
+    ten struct fields are lifted and renamed (:func:`unpack_structs`).  Text
+    is passed through untouched.
     """
-    withp = requested_params(raw)
-    params = {name: _lookup(key, slot).alias(name) for name, key, slot in REQUESTED_PARAMS}
-    structs = {name: F.col(path).alias(name) for name, path in STRUCT_FIELDS}
-    return withp.select(
+    flat = unpack_structs(extract_event_params(raw))
+    return flat.select(
         F.col("event_date"),
         F.timestamp_micros(F.col("event_timestamp")).alias("event_timestamp"),
         F.col("event_name"),
         F.col("user_pseudo_id"),
-        params["session_id"],
-        params["session_number"],
-        params["page_location"],
-        params["page_title"],
-        params["engagement_time_msec"],
-        params["session_engaged"],
-        *structs.values(),
+        *[F.col(name) for name, _, _ in REQUESTED_PARAMS],
+        *[F.col(name) for name, _ in STRUCT_FIELDS],
     )
 
 
