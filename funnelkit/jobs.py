@@ -220,6 +220,11 @@ def funnel_by_source_medium(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_by_source_medium(staged(spark, data_dir))
 
 
+def funnel_by_session_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel counts and conversion for new, returning and unknown sessions."""
+    return funnel.funnel_by_session_number(staged(spark, data_dir))
+
+
 def funnel_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_by_country(staged(spark, data_dir))
 

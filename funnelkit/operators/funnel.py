@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.columns import money_sum, round_half_away, safe_divide, utc_date
 from funnelkit.operators.assignment import matched_arm
 from funnelkit.operators.sessions import session_facts
+from funnelkit.operators.staging import STAGED_EVENTS_CTE, in_session_events
 from funnelkit.schemas import FUNNEL_STEPS, SESSION_KEY
 
 MART_COLUMNS = [
@@ -210,6 +211,39 @@ def funnel_by_country(events: DataFrame) -> DataFrame:
     return _segment_funnel(session_facts(events), ["country"])
 
 
+def visit_type(session_number: F.Column) -> F.Column:
+    """'new' for a user's first session (number 1), 'returning' for later ones, else 'unknown'."""
+    return (
+        F.when(session_number == F.lit(1), F.lit("new"))
+        .when(session_number > F.lit(1), F.lit("returning"))
+        .otherwise(F.lit("unknown"))
+    )
+
+
+def funnel_by_session_number(events: DataFrame) -> DataFrame:
+    """Funnel step counts and overall conversion for new, returning and unknown sessions.
+
+    A session's number is the smallest ``session_number`` on its hits (the
+    export repeats it on every hit of the session); a session without one is
+    'unknown'.  One grouped aggregate per session with map-side partial
+    aggregation, then a segment aggregate over three values.
+    """
+    name = F.col("event_name")
+    facts = (
+        in_session_events(events)
+        .groupBy(*SESSION_KEY)
+        .agg(
+            F.min("session_number").alias("_number"),
+            *[
+                F.max(F.when(name == F.lit(s), F.lit(1)).otherwise(F.lit(0))).cast("long").alias(f"reached_{s}")
+                for s in FUNNEL_STEPS
+            ],
+        )
+        .select(visit_type(F.col("_number")).alias("visit_type"), *[f"reached_{s}" for s in FUNNEL_STEPS])
+    )
+    return _segment_funnel(facts, ["visit_type"])
+
+
 def daily_funnel_trend(events: DataFrame) -> DataFrame:
     """Funnel step counts and overall conversion per UTC date on which sessions started."""
     facts = session_facts(events).withColumn("date", utc_date("session_start_at"))
@@ -310,3 +344,15 @@ MEAN_RATES_BY_DEVICE_SQL = _arm_sql(
 
 # DuckDB (needs farm_fingerprint): the session-level enriched table.
 ENRICHED_SESSIONS_SQL = _arm_sql("SELECT * EXCLUDE (session_start_at) FROM enriched")
+
+# DuckDB: funnel counts and conversion for new, returning and unknown sessions.
+FUNNEL_BY_SESSION_NUMBER_SQL = (
+    f"WITH {STAGED_EVENTS_CTE}, per_session AS (SELECT user_pseudo_id, session_id, min(session_number) AS sn, "
+    + ", ".join(f"max(CASE WHEN event_name = '{s}' THEN 1 ELSE 0 END) AS reached_{s}" for s in FUNNEL_STEPS)
+    + " FROM stage_events WHERE session_id IS NOT NULL GROUP BY 1, 2) "
+    "SELECT CASE WHEN sn = 1 THEN 'new' WHEN sn > 1 THEN 'returning' ELSE 'unknown' END AS visit_type, "
+    "count(*) AS total_sessions, "
+    + ", ".join(f"CAST(sum(reached_{s}) AS BIGINT) AS n_{s}" for s in FUNNEL_STEPS)
+    + ", round(100.0::DOUBLE * sum(reached_purchase) / nullif(count(*), 0), 2) AS overall_conversion_rate_pct "
+    "FROM per_session GROUP BY 1"
+)

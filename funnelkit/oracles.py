@@ -37,6 +37,7 @@ ORACLE_SQL: dict[str, str] = {
     "top_countries": traffic.TOP_COUNTRIES_SQL,
     "funnel_by_source_medium": funnel.FUNNEL_BY_SOURCE_MEDIUM_SQL,
     "funnel_by_country": funnel.FUNNEL_BY_COUNTRY_SQL,
+    "funnel_by_session_number": funnel.FUNNEL_BY_SESSION_NUMBER_SQL,
     "daily_funnel_trend": funnel.DAILY_FUNNEL_TREND_SQL,
     "funnel_totals": funnel.FUNNEL_TOTALS_SQL,
     "funnel_dropoff": funnel.FUNNEL_DROPOFF_SQL,
