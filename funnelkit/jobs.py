@@ -256,6 +256,11 @@ def experiment_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.experiment_by_device(staged(spark, data_dir))
 
 
+def experiment_by_source_medium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session-level A/A comparison inside each acquisition source and medium pair."""
+    return experiment.experiment_by_source_medium(staged(spark, data_dir))
+
+
 def user_level_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.user_level_experiment(staged(spark, data_dir))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.columns import money_sum, round_half_away, safe_divide, utc_date
 from funnelkit.functions.stats import normal_two_sided_p, pooled_z
 from funnelkit.operators.assignment import matched_arm
-from funnelkit.operators.funnel import enrich_sessions
+from funnelkit.operators.funnel import enrich_sessions, not_set
 from funnelkit.operators.sessions import session_facts
 from funnelkit.operators.staging import STAGED_EVENTS_SQL
 
@@ -203,16 +203,14 @@ def _arm_counts(df: DataFrame, unit_known, converted, by: list[str]) -> DataFram
     return df.groupBy(*by).agg(*aggs)
 
 
-def experiment_by_device(events: DataFrame, hash: str = "farmhash64") -> DataFrame:
-    """Session-level A/A comparison within each device category (unrounded)."""
-    counts = _arm_counts(
-        enrich_sessions(events, hash), _known_session(), F.col("reached_purchase") == 1, ["device_category"]
-    )
+def _segment_comparison(labelled: DataFrame, dims: list) -> DataFrame:
+    """Session-level A/A comparison within each segment of ``dims`` (unrounded)."""
+    counts = _arm_counts(labelled, _known_session(), F.col("reached_purchase") == 1, dims)
     pc = safe_divide("ctrl_x", "ctrl_n")
     pt = safe_divide("test_x", "test_n")
     z = pooled_z("ctrl_x", "ctrl_n", "test_x", "test_n")
     return counts.select(
-        "device_category",
+        *dims,
         F.col("ctrl_n").alias("ctrl_sessions"),
         F.col("ctrl_x").alias("ctrl_conversions"),
         F.col("test_n").alias("test_sessions"),
@@ -223,6 +221,29 @@ def experiment_by_device(events: DataFrame, hash: str = "farmhash64") -> DataFra
     )
 
 
+def experiment_by_device(events: DataFrame, hash: str = "farmhash64") -> DataFrame:
+    """Session-level A/A comparison within each device category (unrounded)."""
+    return _segment_comparison(enrich_sessions(events, hash), ["device_category"])
+
+
+def experiment_by_source_medium(events: DataFrame, hash: str = "farmhash64") -> DataFrame:
+    """Session-level A/A comparison within each acquisition source and medium pair (unrounded).
+
+    NULL and '' source or medium read '(not set)', as in the traffic reports.
+    A split that is balanced overall can still be off inside a channel, for
+    example when one channel's users share id patterns; this shows where.
+    """
+    enriched = enrich_sessions(events, hash).select(
+        not_set("traffic_source").alias("source"),
+        not_set("traffic_medium").alias("medium"),
+        "user_pseudo_id",
+        "session_id",
+        "aa_group",
+        "reached_purchase",
+    )
+    return _segment_comparison(enriched, ["source", "medium"])
+
+
 def user_level_experiment(events: DataFrame, hash: str = "farmhash64") -> DataFrame:
     """A/A comparison with users as the unit: users, converters, rates, pooled z and p-value.
 
@@ -451,3 +472,17 @@ SAMPLE_RATIO_SQL = (
     "CASE WHEN control + treatment > 0 THEN (control - (control + treatment) * 0.5) ^ 2 / ((control + treatment) * 0.5) "
     "+ (treatment - (control + treatment) * 0.5) ^ 2 / ((control + treatment) * 0.5) END AS chi_square FROM c"
 )
+
+# DuckDB (needs farm_fingerprint): per source and medium comparison, without the p-value.
+EXPERIMENT_BY_SOURCE_MEDIUM_SQL = _arm_sql(
+    "SELECT source, medium, nc AS ctrl_sessions, xc AS ctrl_conversions, nt AS test_sessions, xt AS test_conversions, "
+    f"(pt - pc) * 100 AS absolute_lift_pct, {_Z} AS z_score FROM ("
+    "SELECT *, xc::DOUBLE / nullif(nc, 0) AS pc, xt::DOUBLE / nullif(nt, 0) AS pt, (xc + xt)::DOUBLE / nullif(nc + nt, 0) AS q FROM ("
+    "SELECT CASE WHEN traffic_source IS NULL OR traffic_source = '' THEN '(not set)' ELSE traffic_source END AS source, "
+    "CASE WHEN traffic_medium IS NULL OR traffic_medium = '' THEN '(not set)' ELSE traffic_medium END AS medium, "
+    "count(*) FILTER (WHERE aa_group = 'control' AND user_pseudo_id IS NOT NULL) AS nc, "
+    "count(*) FILTER (WHERE aa_group = 'control' AND user_pseudo_id IS NOT NULL AND reached_purchase = 1) AS xc, "
+    "count(*) FILTER (WHERE aa_group = 'treatment' AND user_pseudo_id IS NOT NULL) AS nt, "
+    "count(*) FILTER (WHERE aa_group = 'treatment' AND user_pseudo_id IS NOT NULL AND reached_purchase = 1) AS xt "
+    "FROM enriched GROUP BY 1, 2))"
+)

@@ -62,6 +62,7 @@ HASHED_SQL: dict[str, str] = {
     "build_experiment_mart": experiment.EXPERIMENT_MART_SQL,
     "experiment_group_stats": experiment.EXPERIMENT_GROUP_STATS_SQL,
     "experiment_by_device": experiment.EXPERIMENT_BY_DEVICE_SQL,
+    "experiment_by_source_medium": experiment.EXPERIMENT_BY_SOURCE_MEDIUM_SQL,
     "user_level_experiment": experiment.USER_LEVEL_EXPERIMENT_SQL,
     "experiment_cumulative_daily": experiment.EXPERIMENT_CUMULATIVE_DAILY_SQL,
     "sample_ratio_check": experiment.SAMPLE_RATIO_SQL,
