@@ -146,6 +146,11 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.build_sessions(staged(spark, data_dir))
 
 
+def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchasing sessions per whole minute from session start to the first purchase (60+ in one bucket)."""
+    return profile.time_to_purchase_histogram(staged(spark, data_dir))
+
+
 def session_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.session_duration_histogram(_sessions(spark, data_dir))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import money_sum, round_half_away, safe_divide, shard_date, utc_hour
-from funnelkit.operators.staging import in_session_events
+from funnelkit.operators.staging import STAGED_EVENTS_CTE, in_session_events
 from funnelkit.schemas import FUNNEL_STEPS, SESSION_KEY
 
 NULL_PROFILE_COLUMNS = [
@@ -145,6 +145,29 @@ def session_duration_histogram(sessions: DataFrame, cap_minutes: int = 60) -> Da
     return sessions.groupBy(bucket.alias("duration_min")).agg(F.count(F.lit(1)).alias("sessions"))
 
 
+def time_to_purchase_histogram(events: DataFrame, cap_minutes: int = 60) -> DataFrame:
+    """Purchasing sessions per whole minute from session start to the first purchase hit.
+
+    Start is the session's earliest hit; the wait is truncated to whole
+    seconds and then to whole minutes, and the last bucket holds
+    ``cap_minutes`` and more.  Sessions without a purchase hit are left out.
+    One aggregate per session (partial aggregation), then one over minutes.
+    """
+    is_purchase = F.col("event_name") == F.lit("purchase")
+    per_session = (
+        in_session_events(events)
+        .groupBy(*SESSION_KEY)
+        .agg(
+            F.min("event_timestamp").alias("_start"),
+            F.min(F.when(is_purchase, F.col("event_timestamp"))).alias("_first_purchase"),
+        )
+        .where(F.col("_first_purchase").isNotNull())
+    )
+    seconds = F.floor((F.unix_micros("_first_purchase") - F.unix_micros("_start")) / F.lit(1_000_000))
+    bucket = F.least(F.floor(seconds / F.lit(60)), F.lit(cap_minutes)).cast("long")
+    return per_session.groupBy(bucket.alias("minutes_to_purchase")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
 def pageview_histogram(sessions: DataFrame, cap: int = 20) -> DataFrame:
     """Sessions per pageview count; the last bucket holds ``cap`` and more."""
     pv = F.col("pageviews")
@@ -271,3 +294,12 @@ TOP_EVENTS_SQL = _staged_sql(
     "'begin_checkout', 'purchase'), false) AS is_funnel_step FROM stage_events GROUP BY 1 "
     "ORDER BY cnt DESC, event_name ASC NULLS LAST LIMIT 20"
 )
+
+# DuckDB: purchasing sessions per whole minute from session start to the first purchase, last bucket 60+.
+TIME_TO_PURCHASE_SQL = (
+    f"WITH {STAGED_EVENTS_CTE}, per_session AS (SELECT user_pseudo_id, session_id, min(event_timestamp) AS st, "
+    "min(event_timestamp) FILTER (WHERE event_name = 'purchase') AS fp FROM stage_events "
+    "WHERE session_id IS NOT NULL GROUP BY 1, 2) "
+    "SELECT CAST(least(((epoch_us(fp) - epoch_us(st)) // 1000000) // 60, 60) AS BIGINT) AS minutes_to_purchase, "
+    "count(*) AS sessions FROM per_session WHERE fp IS NOT NULL GROUP BY 1"
+)

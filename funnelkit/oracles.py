@@ -28,6 +28,7 @@ ORACLE_SQL: dict[str, str] = {
     "sessions_per_user": profile.SESSIONS_PER_USER_SQL,
     "session_duration_histogram": profile.SESSION_DURATION_HISTOGRAM_SQL,
     "pageview_histogram": profile.PAGEVIEW_HISTOGRAM_SQL,
+    "time_to_purchase": profile.TIME_TO_PURCHASE_SQL,
     "engagement_rate": profile.ENGAGEMENT_RATE_SQL,
     "sessions_by_device": profile.SESSIONS_BY_DEVICE_SQL,
     "top_events": profile.TOP_EVENTS_SQL,
