@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import money_sum, round_half_away, safe_divide, shard_date, utc_hour
@@ -35,24 +35,57 @@ def _known_session():
     return F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull()
 
 
+def _overview_item(kind: str, text: Column, number: Column | None = None, present: Column | None = None) -> Column:
+    item = F.struct(
+        F.lit(kind).alias("kind"),
+        text.cast("string").alias("text"),
+        (number if number is not None else F.lit(None)).cast("long").alias("number"),
+    )
+    return F.when(present, item) if present is not None else item
+
+
 def dataset_overview(events: DataFrame) -> DataFrame:
     """One-row profile: hits, users, sessions, event names, date range, transactions, purchase revenue.
 
     Distinct counts are exact.  Sessions are counted as (user, session) pairs,
     so ('1', 23) and ('12', 3) are two sessions.  Revenue sums every purchase
     hit, repeats included.
+
+    Plan: each hit becomes up to five (kind, text, number) keys (its date, user,
+    session, event name and purchase transaction); one hash aggregate removes
+    repeated keys map-side and counts hits and sums revenue per date; a final
+    one-row aggregate counts keys per kind and takes the date range.  Several
+    exact distinct counts in one aggregate would instead copy every hit once per
+    count and, with the text date range, force a sort-based aggregation.
     """
-    return events.agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("user_pseudo_id").alias("unique_users"),
-        F.count_distinct(F.col("user_pseudo_id"), F.col("session_id")).alias("unique_sessions"),
-        F.count_distinct("event_name").alias("event_types"),
-        F.min("event_date").alias("first_date"),
-        F.max("event_date").alias("last_date"),
-        F.count_distinct(F.when(_is_purchase(), F.col("transaction_id"))).alias("transactions"),
-        round_half_away(F.coalesce(money_sum(F.when(_is_purchase(), F.col("revenue_usd"))), F.lit(0.0)), 2).alias(
-            "total_revenue_usd"
-        ),
+    purchase = F.col("event_name") == F.lit("purchase")
+    user, session = F.col("user_pseudo_id"), F.col("session_id")
+    items = F.array(
+        _overview_item("date", F.col("event_date")),
+        _overview_item("user", user, present=user.isNotNull()),
+        _overview_item("session", user, session, present=user.isNotNull() & session.isNotNull()),
+        _overview_item("event", F.col("event_name"), present=F.col("event_name").isNotNull()),
+        _overview_item("transaction", F.col("transaction_id"), present=purchase & F.col("transaction_id").isNotNull()),
+    )
+    keys = events.select(
+        F.explode(F.filter(items, lambda i: i.isNotNull())).alias("i"), F.when(purchase, F.col("revenue_usd")).alias("rev")
+    ).select("i.kind", "i.text", "i.number", F.when(F.col("i.kind") == F.lit("date"), F.col("rev")).alias("rev"))
+    distinct_keys = keys.groupBy("kind", "text", "number").agg(
+        F.count(F.lit(1)).alias("hits"), money_sum("rev").alias("rev")
+    )
+
+    def of(kind: str) -> Column:
+        return F.col("kind") == F.lit(kind)
+
+    return distinct_keys.agg(
+        F.coalesce(F.sum(F.when(of("date"), F.col("hits"))), F.lit(0)).cast("long").alias("total_events"),
+        F.count_if(of("user")).alias("unique_users"),
+        F.count_if(of("session")).alias("unique_sessions"),
+        F.count_if(of("event")).alias("event_types"),
+        F.min(F.when(of("date"), F.col("text"))).alias("first_date"),
+        F.max(F.when(of("date"), F.col("text"))).alias("last_date"),
+        F.count_if(of("transaction")).alias("transactions"),
+        round_half_away(F.coalesce(F.sum("rev"), F.lit(0.0)), 2).alias("total_revenue_usd"),
     )
 
 
