@@ -266,6 +266,11 @@ def experiment_by_source_medium(spark: SparkSession, data_dir: str) -> DataFrame
     return experiment.experiment_by_source_medium(staged(spark, data_dir))
 
 
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arm, the share of purchasing users who purchased in more than one session."""
+    return experiment.repeat_purchase_rate(staged(spark, data_dir))
+
+
 def user_level_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.user_level_experiment(staged(spark, data_dir))
 

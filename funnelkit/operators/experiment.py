@@ -279,6 +279,31 @@ def user_level_experiment(events: DataFrame, hash: str = "farmhash64") -> DataFr
     )
 
 
+def repeat_purchase_rate(events: DataFrame, hash: str = "farmhash64") -> DataFrame:
+    """Per arm: purchasing users, users who purchased in two or more sessions, and their share.
+
+    A session purchased when any of its hits is a purchase; users without an
+    id are left out.  Sessions are reduced per user with partial aggregation,
+    so a heavy user reaches the arm aggregate as one row.
+    """
+    users = (
+        session_facts(events)
+        .where(F.col("user_pseudo_id").isNotNull())
+        .groupBy("user_pseudo_id")
+        .agg(F.sum("reached_purchase").cast("long").alias("_purchases"))
+        .where(F.col("_purchases") > 0)
+        .select(matched_arm("user_pseudo_id", hash).alias("aa_group"), "_purchases")
+    )
+    return (
+        users.groupBy("aa_group")
+        .agg(
+            F.count(F.lit(1)).alias("purchasers"),
+            F.count_if(F.col("_purchases") > 1).alias("repeat_purchasers"),
+        )
+        .withColumn("repeat_rate_pct", safe_divide("repeat_purchasers", "purchasers") * F.lit(100.0))
+    )
+
+
 def experiment_cumulative_daily(events: DataFrame, hash: str = "farmhash64") -> DataFrame:
     """Cumulative session-level A/A comparison by UTC session start date.
 
@@ -486,3 +511,11 @@ EXPERIMENT_BY_SOURCE_MEDIUM_SQL = _arm_sql(
     "count(*) FILTER (WHERE aa_group = 'treatment' AND user_pseudo_id IS NOT NULL AND reached_purchase = 1) AS xt "
     "FROM enriched GROUP BY 1, 2))"
 )
+
+# DuckDB (needs farm_fingerprint): purchasing and repeat-purchasing users per arm.
+REPEAT_PURCHASE_RATE_SQL = _arm_sql(
+    "SELECT aa_group, count(*) AS purchasers, count(*) FILTER (WHERE p > 1) AS repeat_purchasers, "
+    "100.0 * (count(*) FILTER (WHERE p > 1))::DOUBLE / count(*) AS repeat_rate_pct FROM ("
+    "SELECT user_pseudo_id, max(aa_group) AS aa_group, sum(reached_purchase) AS p FROM enriched "
+    "WHERE user_pseudo_id IS NOT NULL GROUP BY 1) WHERE p > 0 GROUP BY 1"
+)

@@ -65,6 +65,7 @@ HASHED_SQL: dict[str, str] = {
     "experiment_by_device": experiment.EXPERIMENT_BY_DEVICE_SQL,
     "experiment_by_source_medium": experiment.EXPERIMENT_BY_SOURCE_MEDIUM_SQL,
     "user_level_experiment": experiment.USER_LEVEL_EXPERIMENT_SQL,
+    "repeat_purchase_rate": experiment.REPEAT_PURCHASE_RATE_SQL,
     "experiment_cumulative_daily": experiment.EXPERIMENT_CUMULATIVE_DAILY_SQL,
     "sample_ratio_check": experiment.SAMPLE_RATIO_SQL,
     "conversion_intervals": experiment.CONVERSION_INTERVALS_SQL,
