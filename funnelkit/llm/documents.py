@@ -1,7 +1,8 @@
-"""Shared steps of the text operators: reading columns, mapping texts in bounded slices, folds of document ids."""
+"""Shared steps of the text operators: reading and storing tables, mapping texts in bounded slices, folds of document ids."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from funnelkit.sources.tables import materialize_table, shared_dir
+
 SLICE_ROWS = 256
 
 
@@ -18,27 +21,48 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def map_slices(df: DataFrame, make: Callable[[], Callable[..., dict[str, list]]], schema: str) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the cluster's shared folder and return a scan of it.
+
+    Later steps then start from the table: nothing is computed twice, and a
+    lost executor costs only its own tasks.
+    """
+    return materialize_table(df, f"{shared_dir(df.sparkSession).rstrip('/')}/funnelkit-text/{name}-{uuid.uuid4().hex}")
+
+
+def map_arrow(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Run a function over the columns of ``df``, a few hundred rows at a time.
 
     ``make()`` is called once per task and returns the function; it gets one
-    Python list per column of ``df`` and returns one list (or array) per
+    Arrow array per column of ``df`` and returns one array or list per
     column of ``schema``.  Slices keep the Python worker's memory bounded
     whatever batch size Spark sends.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=False)
 
+    def column(values, kind: pa.DataType) -> pa.Array:
+        return values if isinstance(values, pa.Array) and values.type == kind else pa.array(values, type=kind)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
-                out = step(*[c.to_pylist() for c in part.columns])
-                yield pa.RecordBatch.from_arrays([pa.array(out[f.name], type=f.type) for f in arrow], schema=arrow)
+            for start in range(0, batch.num_rows, slice_rows):
+                out = step(*batch.slice(start, slice_rows).columns)
+                yield pa.RecordBatch.from_arrays([column(out[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
 
 
+def map_slices(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str) -> DataFrame:
+    """As :func:`map_arrow`, with each column passed as a Python list."""
+
+    def make_lists():
+        step = make()
+        return lambda *columns: step(*[c.to_pylist() for c in columns])
+
+    return map_arrow(df, make_lists, schema)
+
+
 def id_fold(doc_id: Column, folds: int) -> Column:
     """Stable fold of a document: CRC-32 of the id written as text, modulo ``folds`` (0 for a NULL id)."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0)).cast("int")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.byte_bpe import decode_ids, encode_texts
 from funnelkit.llm.documents import read_table
+from funnelkit.llm.near_duplicates import near_duplicates
 from funnelkit.llm.token_counts import count_tokens
 
 
@@ -36,3 +37,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of each document on two-word shingles, similarity 0.8 or more."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), words=2, percent=80)
