@@ -7,9 +7,10 @@ a shingle takes under all shifts lie side by side in memory, so a signature is
 the minimum over short slices of one array.
 
 Documents with equal shingle sets are one node.  Bands of coordinates put
-nodes into buckets.  In each bucket all nodes are compared with one of them;
-further comparisons are made only between nodes that are still in different
-components, so a group of many copies never yields all its pairs.
+nodes into buckets.  In each bucket all nodes are compared with the one that
+has the fewest shingles of its own.  Nodes still in different components are
+compared too, unless their own shingles alone rule a link out.  So no link is
+lost, and a group of many copies doesn't yield all its pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from hashlib import blake2b
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.llm.components import connected_components
@@ -27,8 +28,6 @@ from funnelkit.llm.shingles import mix, shingle_sets
 UNIVERSE_BITS = 20
 #: 40 bands of 6 coordinates miss a pair of similarity 0.8 with a chance of 5 in a million.
 BANDS, ROWS = 40, 6
-#: While open pairs outnumber open bucket entries by this factor, stars are tried before all of them are compared.
-OPEN_PAIRS_PER_ENTRY = 8
 
 
 class CirculantMinHash:
@@ -105,44 +104,57 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", linked.alias("linked"))
 
 
-def _ordered(a: str, b: str) -> list:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _sizes(sets: DataFrame) -> DataFrame:
+    """``(node, n, own)``: size of each set, and how many of its shingles no other set has."""
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").count()
+    sized = sets.select("node", F.size("shingles").cast("long").alias("n"))
+    return sized.join(own, "node", "left").select("node", "n", F.coalesce("count", F.lit(0)).alias("own"))
 
 
-def _labels(entries: DataFrame, shared: DataFrame, percent: int, sets: DataFrame) -> DataFrame:
+def _reachable(percent: int, other_n: str, other_common: Column) -> Column:
+    """Whether two sets could reach the similarity, were all shingles shared that neither owns alone."""
+    common = F.least(F.col("n") - F.col("own"), other_common)
+    return 100 * common >= percent * (F.col("n") + F.greatest(other_n, common) - common)
+
+
+def _pairs(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of nodes in the same bucket and different components that could be similar enough."""
+    renamed = others.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "n", "own")])
+    close = _reachable(percent, "other_n", F.col("other_n") - F.col("other_own"))
+    near = entries.join(renamed, (entries["bucket"] == renamed["bucket"]) & (F.col("label") != F.col("other_label")) & close)
+    return near.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+
+
+def _labels(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the nodes that share buckets: ``(node, label)`` for every linked node."""
-    pairs = shared.where("node <> hub").select(*_ordered("node", "hub")).distinct()
-    tested = [stored(_compare(pairs, sets, percent), "compared")]
-    turn, finished = 0, False
-    while True:
-        done = tested[0]
-        for more in tested[1:]:
-            done = done.unionByName(more)
-        labels = connected_components(done.where("linked"))
-        if finished:
-            return labels
-        # Buckets whose nodes are still in different components.
-        named = entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        split = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
-        rest = stored(named.join(split.where("low <> high and n > 2").select("bucket"), "bucket"), "open")
-        sizes = rest.groupBy("bucket", "label").count().groupBy("bucket").agg(
-            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("same")
-        )
-        open_entries, open_pairs = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
-        if not open_entries:
-            return labels
-        turn += 1
-        finished = open_pairs <= OPEN_PAIRS_PER_ENTRY * open_entries or not tested[-1].where("linked").head(1)
-        if finished:
-            other = rest.select("bucket", F.col("node").alias("other"), F.col("label").alias("other_label"))
-            pairs = rest.join(other, "bucket").where("node < other and label <> other_label")
-        else:
-            order = F.xxhash64("node", F.lit(turn))
-            hubs = rest.groupBy("bucket").agg(F.min(F.struct(order, "node", "label")).alias("hub"))
-            hubs = hubs.select("bucket", F.col("hub.node").alias("other"), F.col("hub.label").alias("other_label"))
-            pairs = rest.join(hubs, "bucket").where("label <> other_label")
-        pairs = pairs.select(*_ordered("node", "other")).distinct().join(done, ["a", "b"], "left_anti")
-        tested.append(stored(_compare(pairs, sets, percent), "compared"))
+    entries = stored(shared.join(_sizes(sets), "node").withColumn("label", F.col("node")), "entries")
+    # The node with the fewest shingles of its own is the likeliest source of the copies in a bucket.
+    rank = F.struct((F.col("own") / F.col("n")).alias("share"), "node", "label", "n", "own")
+    hubs = entries.groupBy("bucket").agg(F.min(rank).alias("hub")).select("bucket", "hub.*")
+    tested = stored(_compare(_pairs(entries, hubs, percent), sets, percent), "compared")
+    labels = stored(connected_components(tested.where("linked")), "labels")
+
+    # What is left: nodes outside the largest component of their bucket, against all others there.
+    named = entries.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    named = stored(named, "open")
+    counts = named.groupBy("bucket", "label").agg(F.count("*").alias("count"), F.min("n").alias("n"), F.max(F.expr("n - own")).alias("common"))
+    split = counts.groupBy("bucket").agg(
+        F.max(F.struct("count", "label")).alias("main"), F.min("n").alias("least_n"), F.max("common").alias("most"), F.count("*").alias("labels")
+    )
+    # A node that no set of its bucket could match needs no comparison.
+    named = named.join(split.where("labels > 1"), "bucket").where(_reachable(percent, "least_n", F.col("most")))
+    loose = named.where("label <> main.label")
+    pairs = _pairs(named, loose, percent).join(tested, ["a", "b"], "left_anti")
+    more = _compare(pairs, sets, percent).where("linked").select("a", "b")
+    # Components joined by the new links.
+    for end in ("a", "b"):
+        ends = labels.select(F.col("node").alias(end), F.col("label").alias("to"))
+        more = more.join(ends, end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
+    joined = connected_components(more)
+    first = labels.unionByName(joined.select("node", F.col("node").alias("label"))).dropDuplicates(["node"])
+    merged = joined.select(F.col("node").alias("label"), F.col("label").alias("to"))
+    return first.join(merged, "label", "left").select("node", F.coalesce("to", "label").alias("label"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -165,11 +177,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         F.min(F.struct("id", "text_key")).alias("one"), F.first("buckets").alias("buckets")
     )
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    shared = stored(entries.join(hubs.drop("last"), "bucket"), "buckets")
+    several = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    shared = stored(entries.join(several.select("bucket"), "bucket"), "buckets")
     chosen = nodes.select("node", "one").join(shared.select("node").distinct(), "node", "left_semi")
     sets = stored(_full_sets(keyed, chosen, words), "shingles")
-    labels = _labels(shared.select("bucket", "node"), shared, percent, sets)
+    labels = _labels(shared, sets, percent)
 
     rows = sketches.drop("buckets", "text_key").join(labels, "node", "left").withColumn("class", F.coalesce("label", "node"))
     lowest = rows.where("class is not null").groupBy("class").agg(F.min("id").alias("lowest"))
