@@ -60,7 +60,7 @@ def _node(shingles: np.ndarray) -> int | None:
 
 
 def _sketches(keyed: DataFrame, words: int) -> DataFrame:
-    """``(id, text_key, n_shingles, node, buckets)`` of every document."""
+    """``(id, row_key, n_shingles, node, buckets)`` of every document."""
 
     def make():
         minhash = CirculantMinHash()
@@ -69,7 +69,7 @@ def _sketches(keyed: DataFrame, words: int) -> DataFrame:
             sets = list(shingle_sets(texts, words))
             return {
                 "id": ids,
-                "text_key": keys,
+                "row_key": keys,
                 "n_shingles": [len(s) for s in sets],
                 "node": [_node(s) for s in sets],
                 "buckets": [minhash.buckets(s) if len(s) else None for s in sets],
@@ -78,7 +78,7 @@ def _sketches(keyed: DataFrame, words: int) -> DataFrame:
         return sketch
 
     kind = keyed.schema["id"].dataType.simpleString()
-    return map_arrow(keyed, make, f"id {kind}, text_key long, n_shingles long, node long, buckets array<long>")
+    return map_arrow(keyed, make, f"id {kind}, row_key long, n_shingles long, node long, buckets array<long>")
 
 
 def _full_sets(keyed: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
@@ -90,8 +90,7 @@ def _full_sets(keyed: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
 
         return sets
 
-    same = keyed["id"].eqNullSafe(chosen["one.id"]) & (keyed["text_key"] == chosen["one.text_key"])
-    found = keyed.join(chosen, same).select("node", "text")
+    found = keyed.join(chosen, "row_key").select("node", "text")
     return map_arrow(found, make, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
@@ -158,12 +157,13 @@ def _labels(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The near-duplicate group of every document: ``(id, n_shingles, component_id, kept, class)``.
+    """The near-duplicate group of every document: ``(id, n_shingles, component_id, kept, class, row_key)``.
 
     Two documents are linked if their sets of ``words``-word shingles overlap
     by at least ``percent`` per cent of their union.  ``component_id`` is the
     smallest id that can be reached over links, ``kept`` marks documents that
-    carry it, and ``class`` names the group itself.
+    carry it, ``class`` names the group itself, and ``row_key`` is a hash of id
+    and text.
 
     A text with fewer words is one shingle.  NULL texts and texts without
     words have no shingles and are linked with nothing: ``component_id`` is
@@ -171,19 +171,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     without any id has a NULL ``component_id``, which its rows carry.  Each row
     gives one row, repeated ones too; other columns are dropped.
     """
-    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
     sketches = stored(_sketches(keyed, words), "sketches")
     nodes = sketches.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("id", "text_key")).alias("one"), F.first("buckets").alias("buckets")
+        F.min("row_key").alias("row_key"), F.first("buckets").alias("buckets")
     )
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     several = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     shared = stored(entries.join(several.select("bucket"), "bucket"), "buckets")
-    chosen = nodes.select("node", "one").join(shared.select("node").distinct(), "node", "left_semi")
+    chosen = nodes.select("node", "row_key").join(shared.select("node").distinct(), "node", "left_semi")
     sets = stored(_full_sets(keyed, chosen, words), "shingles")
     labels = _labels(shared, sets, percent)
 
-    rows = sketches.drop("buckets", "text_key").join(labels, "node", "left").withColumn("class", F.coalesce("label", "node"))
+    rows = sketches.drop("buckets").join(labels, "node", "left").withColumn("class", F.coalesce("label", "node"))
     lowest = rows.where("class is not null").groupBy("class").agg(F.min("id").alias("lowest"))
     component = F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("lowest"))
     return rows.join(lowest, "class", "left").select(
@@ -192,4 +192,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         component.alias("component_id"),
         F.col("id").eqNullSafe(component).alias("kept"),
         "class",
+        "row_key",
     )
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep one row of each near-duplicate group, with all its columns: the one with the smallest id.
+
+    Texts without words are in no group; of rows equal in id and text one stays.
+    """
+    marked = near_duplicates(docs, words, percent, id_col, text_col).where("kept")
+    alone = marked.where("class is null").select("row_key")
+    chosen = marked.where("class is not null").groupBy("class").agg(F.min("row_key").alias("row_key")).select("row_key")
+    kept = F.xxhash64(id_col, text_col).alias("_row_key")
+    chosen = chosen.unionByName(alone).distinct().withColumnRenamed("row_key", "_row_key")
+    return docs.select("*", kept).join(chosen, "_row_key").dropDuplicates(["_row_key"]).drop("_row_key")
