@@ -17,6 +17,7 @@ from funnelkit.llm.fingerprints import compare_with_next
 from funnelkit.llm.language_id import fit_languages, identify_languages
 from funnelkit.llm.near_duplicates import near_duplicates
 from funnelkit.llm.quality_score import fit_quality, score_quality
+from funnelkit.llm.repeated_passages import remove_repeats
 from funnelkit.llm.secrets import find_secrets, span_digests
 from funnelkit.llm.sharding import assign_shards
 from funnelkit.llm.token_counts import count_tokens
@@ -93,3 +94,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark texts, verbatim or with other numbers, names or units."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.drop("text_key")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once passages of 50 bytes that an earlier document has are removed."""
+    kept = remove_repeats(read_table(spark, data_dir, "documents"), length=50)
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
