@@ -44,43 +44,43 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_events(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Flatten the daily export (optionally a shard range) and store the staging table."""
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_input(spark, data_dir)
     return build_layer(wh, "staging_events", flatten_stage(raw_events(spark, data_dir, start, end))).table
 
 
 def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the session table and run its not-NULL checks."""
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_input(spark, data_dir)
     return build_layer(wh, "sessions", sessions.build_sessions(staged(spark, data_dir))).table
 
 
 def build_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the per-session funnel flags and run their not-NULL checks."""
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_input(spark, data_dir)
     return build_layer(wh, "funnel_flags", sessions.funnel_flags(staged(spark, data_dir))).table
 
 
 def assign_test_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the A/A assignment of every user and run its uniqueness, not-NULL and value checks."""
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_input(spark, data_dir)
     return build_layer(wh, "test_groups", assign_groups(distinct_users(staged(spark, data_dir)))).table
 
 
 def build_funnel_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the funnel mart per arm and device and run its checks."""
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_input(spark, data_dir)
     return build_layer(wh, "funnel_mart", funnel.build_funnel_mart(staged(spark, data_dir))).table
 
 
 def build_experiment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the one-row A/A readout."""
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_input(spark, data_dir)
     return build_layer(wh, "experiment_mart", experiment.build_experiment_mart(staged(spark, data_dir))).table
 
 
 def enriched_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the session-level table of flags, arm, device, acquisition and country."""
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_input(spark, data_dir)
     return build_layer(wh, "enriched_sessions", funnel.enrich_sessions(staged(spark, data_dir)), []).table
 
 
@@ -354,7 +354,7 @@ def export_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the CSV export lines; store typed rows and quarantined lines; return the rows."""
     _utc(spark)
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_input(spark, data_dir)
     parsed = wh.write(export_lines.parse_export_lines(export_lines_table(spark, data_dir)), "staging", "export_parse")
     wh.write(export_lines.quarantined_lines(parsed), "staging", "export_quarantine")
     return wh.write(export_lines.parsed_rows(parsed), "staging", "export_events")
@@ -376,7 +376,7 @@ def restage_shard_range(spark: SparkSession, data_dir: str, start: str | None =
     """
     from funnelkit.plans.shards import StagedTable, restage_shard_range as restage
 
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_input(spark, data_dir)
     raw = raw_events(spark, data_dir)
     table = StagedTable(spark, wh.path("staging", "staged_events"))
     if start is None or end is None:
@@ -391,8 +391,8 @@ def merge_intraday_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert daily and intraday shards into the date-partitioned staged table."""
     from funnelkit.plans.shards import StagedTable, merge_intraday_shards as merge
 
-    wh = Warehouse.for_session(spark)
-    table = StagedTable(spark, wh.path("staging", "staged_events"))
+    wh = Warehouse.for_input(spark, data_dir)
+    table = StagedTable(spark, wh.path("staging", "merged_events"))
     intraday = scan_event_shards(spark, table_path(data_dir, "intraday_events"))
     return merge(table, raw_events(spark, data_dir), intraday)
 
@@ -402,7 +402,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from funnelkit.operators.assignment import assign_groups as groups_of
     from funnelkit.plans.build import layer_quality_report
 
-    wh = Warehouse.for_session(spark)
+    wh = Warehouse.for_input(spark, data_dir)
     stage = wh.write(staged(spark, data_dir), "staging", "staging_events")
     tables = {
         "staging_events": stage,
@@ -418,15 +418,15 @@ def run_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test every layer in order; returns one row per model and test."""
     from funnelkit.plans.build import build_report, run_full_build as build
 
-    result = build(raw_events(spark, data_dir), Warehouse.for_session(spark))
+    result = build(raw_events(spark, data_dir), Warehouse.for_input(spark, data_dir))
     return build_report(spark, result)
 
 
 # ---- streaming ------------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    wh = Warehouse.for_session(spark)
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    wh = Warehouse.for_input(spark, data_dir)
     return wh.path("streams", f"{name}_checkpoint"), wh.path("streams", name)
 
 
@@ -437,7 +437,7 @@ def streaming_daily_event_volume(spark: SparkSession, data_dir: str) -> DataFram
     from funnelkit.streaming.sources import stream_events
 
     _utc(spark)
-    checkpoint, out = _stream_dirs(spark, "daily_event_volume")
+    checkpoint, out = _stream_dirs(spark, data_dir, "daily_event_volume")
     sink = BatchLog(spark, out)
     streams.run_daily_volume(stream_events(spark, table_path(data_dir, "web_events")), sink, checkpoint)
     return streams.daily_volume_table(sink)
@@ -450,7 +450,7 @@ def streaming_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     from funnelkit.streaming.sources import stream_events
 
     _utc(spark)
-    checkpoint, out = _stream_dirs(spark, "sessions")
+    checkpoint, out = _stream_dirs(spark, data_dir, "sessions")
     sink = BatchLog(spark, out)
     streams.run_session_rollup(stream_events(spark, table_path(data_dir, "web_events")), sink, checkpoint)
     return streams.sessions_table(sink)
@@ -463,7 +463,7 @@ def streaming_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from funnelkit.streaming.sources import stream_events
 
     _utc(spark)
-    checkpoint, out = _stream_dirs(spark, "funnel_counts")
+    checkpoint, out = _stream_dirs(spark, data_dir, "funnel_counts")
     sink = BatchLog(spark, out)
     streams.run_funnel_counts(stream_events(spark, table_path(data_dir, "web_events")), sink, checkpoint)
     return streams.funnel_counts_table(sink)
@@ -475,7 +475,7 @@ def stream_intraday_events(spark: SparkSession, data_dir: str) -> DataFrame:
     from funnelkit.streaming.sources import stream_events
 
     _utc(spark)
-    checkpoint, out = _stream_dirs(spark, "intraday_staged")
+    checkpoint, out = _stream_dirs(spark, data_dir, "intraday_staged")
     table = streams.IntradayStagedTable(spark, out)
     table.load_daily(raw_events(spark, data_dir))
     streams.run_intraday_ingest(stream_events(spark, table_path(data_dir, "intraday_events")), table, checkpoint)
@@ -486,4 +486,4 @@ def run_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every exploratory report from shared stored layers; returns the index of reports."""
     from funnelkit.plans.report import run_eda_report as report
 
-    return report(spark, raw_events(spark, data_dir), Warehouse.for_session(spark))
+    return report(spark, raw_events(spark, data_dir), Warehouse.for_input(spark, data_dir))

@@ -56,6 +56,11 @@ class StagedTable:
             .parquet(self.path)
         )
 
+    def keep_dates(self, current: DataFrame) -> None:
+        """Clear every date that ``current`` (column ``event_date``) doesn't hold."""
+        stale = self.dates().join(current.distinct(), "event_date", "left_anti")
+        self.clear_dates([r["event_date"] for r in stale.collect()])
+
     def clear_dates(self, dates: list[str]) -> None:
         """Leave no rows for ``dates`` by statically overwriting each partition with an empty result."""
         if not dates or not self.exists():
@@ -105,6 +110,10 @@ def merge_intraday(daily_raw: DataFrame, intraday_raw: DataFrame) -> DataFrame:
 
 
 def merge_intraday_shards(table: StagedTable, daily_raw: DataFrame, intraday_raw: DataFrame) -> DataFrame:
-    """Upsert the merged shards into the staged table date by date and return the whole table."""
+    """Upsert the merged shards into the staged table date by date and return the whole table.
+
+    Dates that neither export holds any more are cleared.
+    """
     table.replace_dates(merge_intraday(daily_raw, intraday_raw))
+    table.keep_dates(daily_raw.select("event_date").unionByName(intraday_raw.select("event_date")))
     return table.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,12 +42,16 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_session(cls, spark: SparkSession, name: str | None = None) -> "Warehouse":
-        """The warehouse named by ``funnelkit.warehouse``, else a new run folder in the shared folder."""
+    def for_input(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
+        """The warehouse named by ``funnelkit.warehouse``, else the one kept for this input in the shared folder.
+
+        The same input has the same warehouse in every run, so stored layers are
+        replaced and streams resume; other inputs never share it.
+        """
         root = spark.conf.get("funnelkit.warehouse", None)
         if root:
             return cls(root)
-        return cls(os.path.join(shared_dir(spark), "funnelkit-runs", name or uuid.uuid4().hex))
+        return cls(os.path.join(shared_dir(spark), "funnelkit", sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]))
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"

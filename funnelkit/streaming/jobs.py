@@ -166,7 +166,9 @@ class IntradayStagedTable:
         self.intraday = BatchLog(spark, f"{root.rstrip('/')}/intraday")
 
     def load_daily(self, daily_raw: DataFrame) -> None:
+        """Stage the daily export; dates it no longer holds are cleared."""
         self.daily.replace_dates(stage_events(daily_raw))
+        self.daily.keep_dates(daily_raw.select("event_date"))
 
     def read(self) -> DataFrame:
         daily = self.daily.read()

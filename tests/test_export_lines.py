@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelkit import jobs
-from funnelkit.sources.export_lines import EXPECTED_HEADER, EXPORT_COLUMNS, export_file_summary, parse_export_lines
+from funnelkit.sources.export_lines import EXPECTED_HEADER, EXPORT_COLUMNS, export_file_summary, parse_export_lines, split_fields
 
 from .conftest import sf_dir
 
@@ -106,3 +106,28 @@ def test_load_job_writes_rows(spark):
     out = jobs.load_event_export(spark, sf_dir("sf0.01"))
     assert out.count() == 187
     assert out.where(F.col("event_timestamp").isNull()).count() == 0
+
+
+def _fields(spark, *texts):
+    # The lines are made up: each has one of the odd forms that exports may hold.
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    return [r[0] for r in df.select(split_fields(F.col("line"))).collect()]
+
+
+def test_fields_are_split_from_the_left(spark):
+    long = '"' + '""' * 20_000 + '"'
+    assert _fields(spark, 'a,"b,""c""",d', 'a,b"', '"a,b,c', f"{long},x", ",,") == [
+        ["a", 'b,"c"', "d"], ["a", 'b"'], ['"a,b,c'], ['"' * 20_000, "x"], ["", "", ""]
+    ]
+
+
+@pytest.mark.parametrize("value", ["2026-02-01T10:00:00", "2026-02-01", "2026"])
+def test_timestamps_need_a_time_and_an_offset(spark, value):
+    line = f"20260201,{value},page_view" + "," * 17
+    lines = spark.createDataFrame([("f", 1, EXPECTED_HEADER), ("f", 2, line), ("f", 3, line.replace(value, "2026-02-01T10:00:00Z"))], "export_file string, line_no long, line string")
+    assert {r.line_no: r.reason for r in parse_export_lines(lines).collect()} == {2: "unparsable event_timestamp", 3: None}
+
+
+def test_one_carriage_return_is_removed(spark):
+    lines = spark.createDataFrame([("f", 1, EXPECTED_HEADER + "\r"), ("f", 2, "\r\r"), ("f", 3, "\r"), ("f", 4, "," * 11 + "12.5d" + "," * 8)], "export_file string, line_no long, line string")
+    assert {r.line_no: r.reason for r in parse_export_lines(lines).collect()} == {2: "field count 1", 4: "unparsable revenue_usd"}
