@@ -9,8 +9,8 @@ the minimum over short slices of one array.
 Documents with equal shingle sets are one node.  Bands of coordinates put
 nodes into buckets.  In each bucket all nodes are compared with the one that
 has the fewest shingles of its own.  Nodes still in different components are
-compared too, unless their own shingles alone rule a link out.  So no link is
-lost, and a group of many copies doesn't yield all its pairs.
+compared too, unless their own shingles or their parity bits rule a link out.
+So no link is lost, and a group of many copies doesn't yield all its pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from funnelkit.llm.shingles import mix, shingle_sets
 UNIVERSE_BITS = 20
 #: 40 bands of 6 coordinates miss a pair of similarity 0.8 with a chance of 5 in a million.
 BANDS, ROWS = 40, 6
+#: Parity bits kept of a shingle set, in words of 64.
+PARITY_WORDS = 16
 
 
 class CirculantMinHash:
@@ -81,17 +83,28 @@ def _sketches(keyed: DataFrame, words: int) -> DataFrame:
     return map_arrow(keyed, make, f"id {kind}, row_key long, n_shingles long, node long, buckets array<long>")
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 1,024 classes of hashes holds an odd number of the shingles.
+
+    Each shingle that only one of two sets has flips one bit, so the sets differ
+    in at least as many shingles as their parities do in bits.
+    """
+    counts = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _full_sets(keyed: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
-    """``(node, shingles)`` read again from one document of each chosen node."""
+    """``(node, shingles, parity)`` read again from one document of each chosen node."""
 
     def make():
         def sets(nodes, texts):
-            return {"node": nodes, "shingles": [s.view(np.int64) for s in shingle_sets(texts, words)]}
+            found = list(shingle_sets(texts, words))
+            return {"node": nodes, "shingles": [s.view(np.int64) for s in found], "parity": [parity_bits(s) for s in found]}
 
         return sets
 
     found = keyed.join(chosen, "row_key").select("node", "text")
-    return map_arrow(found, make, "node long, shingles array<long>").dropDuplicates(["node"])
+    return map_arrow(found, make, "node long, shingles array<long>, parity array<long>").dropDuplicates(["node"])
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -117,10 +130,18 @@ def _reachable(percent: int, other_n: str, other_common: Column) -> Column:
     return 100 * common >= percent * (F.col("n") + F.greatest(other_n, common) - common)
 
 
+def _parity_fits(percent: int) -> Column:
+    """Whether two sets could reach the similarity, differing in no more shingles than their parities show."""
+    bits = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return (100 + percent) * bits <= (100 - percent) * (F.col("n") + F.col("other_n"))
+
+
 def _pairs(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of nodes in the same bucket and different components that could be similar enough."""
-    renamed = others.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "n", "own")])
+    renamed = others.select("bucket", *[F.col(c).alias(f"other_{c}") for c in others.columns if c != "bucket"])
     close = _reachable(percent, "other_n", F.col("other_n") - F.col("other_own"))
+    if "parity" in entries.columns:
+        close &= _parity_fits(percent)
     near = entries.join(renamed, (entries["bucket"] == renamed["bucket"]) & (F.col("label") != F.col("other_label")) & close)
     return near.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
@@ -143,6 +164,7 @@ def _labels(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
     # A node that no set of its bucket could match needs no comparison.
     named = named.join(split.where("labels > 1"), "bucket").where(_reachable(percent, "least_n", F.col("most")))
+    named = named.select("bucket", "node", "label", "n", "own", "main").join(sets.select("node", "parity"), "node")
     loose = named.where("label <> main.label")
     pairs = _pairs(named, loose, percent).join(tested, ["a", "b"], "left_anti")
     more = _compare(pairs, sets, percent).where("linked").select("a", "b")

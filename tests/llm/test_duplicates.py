@@ -9,7 +9,7 @@ import pytest
 
 from funnelkit.llm.components import connected_components
 from funnelkit.llm.fingerprints import compare_with_next, edit
-from funnelkit.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from funnelkit.llm.near_duplicates import drop_near_duplicates, near_duplicates, parity_bits
 from funnelkit.llm.repeated_passages import remove_repeats
 from funnelkit.llm.shingles import shingle_sets
 from funnelkit.llm.suffix_sort import suffix_array
@@ -112,3 +112,11 @@ def test_fingerprints_follow_the_next_text(spark):
 def test_shingles_ignore_case_and_white_space():
     a, b, c, none = shingle_sets(pa.array(["A b\tC", "a  B c", "a b d", None]), 2)
     assert a.tolist() == b.tolist() != c.tolist() and len(none) == 0
+
+
+def test_parities_differ_in_no_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(2)
+    for size, changed in [(0, 3), (5, 0), (150, 30), (5000, 900)]:
+        base, new = rng.integers(0, 1 << 63, size, np.uint64), rng.integers(0, 1 << 63, changed, np.uint64)
+        bits = np.bitwise_count(parity_bits(base) ^ parity_bits(np.append(base, new))).sum()
+        assert bits <= changed and (bits > 0) == (changed > 0)
