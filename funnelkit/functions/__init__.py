@@ -17,7 +17,7 @@ from funnelkit.functions.stats import (
     normal_two_sided_p,
     pooled_z,
 )
-from funnelkit.functions.farmhash import farm_fingerprint, fingerprint64, fingerprint64_text
+from funnelkit.functions.farmhash import farm_fingerprint, fingerprint64_text, fingerprints64
 
 __all__ = [
     "round_half_away",
@@ -32,6 +32,6 @@ __all__ = [
     "normal_two_sided_p",
     "pooled_z",
     "farm_fingerprint",
-    "fingerprint64",
     "fingerprint64_text",
+    "fingerprints64",
 ]
