@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import capped
 from funnelkit.operators.assignment import matched_arm
-from funnelkit.operators.quantiles import exact_quantiles
+from funnelkit.operators.quantiles import exact_quantiles, quantiles_of_counts, sorted_counts
 from funnelkit.operators.sessions import session_facts
 
 # exp(-u^2 / 2) is exactly 0.0 in double precision beyond |u| of about 38.6.
@@ -20,10 +20,11 @@ def box_plot_stats(values: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: count, exact quartiles (linear interpolation) and Tukey whiskers.
 
     The whiskers are the most extreme values within 1.5 IQR of the box.  The
-    quartiles come from :func:`exact_quantiles`; the whiskers from one more
-    grouped pass against the per-group fences (one row per group).
+    values are counted once, before any shuffle; quartiles and whiskers both
+    come from these counts.
     """
-    q = exact_quantiles(values, [group], value, [0.25, 0.5, 0.75])
+    counts = sorted_counts(values, [group], value)
+    q = quantiles_of_counts(counts, [group], value, [0.25, 0.5, 0.75])
     wide = q.groupBy(group).agg(
         F.first("n").cast("long").alias("n"),
         F.max(F.when(F.col("q") == 0.25, F.col("quantile"))).alias("q1"),
@@ -36,7 +37,7 @@ def box_plot_stats(values: DataFrame, group: str, value: str) -> DataFrame:
     )
     v = F.col(value)
     whiskers = (
-        values.join(fences, values[group].eqNullSafe(fences["_g"]))
+        counts.join(fences, counts[group].eqNullSafe(fences["_g"]))
         .groupBy("_g")
         .agg(
             F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_lo"),

@@ -24,6 +24,20 @@ def _same_groups(left: Sequence[str], right: Sequence[str]):
     return reduce(lambda x, y: x & y, conds, F.lit(True))
 
 
+def sorted_counts(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Distinct non-NULL values per group with their counts ``_c``, in sorted runs numbered by ``_pid``."""
+    shared_dir(df.sparkSession)
+    g = list(groups)
+    vc = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Range partitioning puts contiguous (group, value) ranges in each task; the
+    # checkpoint fixes which partition every row landed in.
+    return (
+        vc.repartitionByRange(*[F.col(c).asc_nulls_first() for c in g], F.col(value))
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+
+
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Quantiles of ``value`` per group at each probability, linearly interpolated.
 
@@ -32,17 +46,12 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
     interpolated.  Returns ``(*groups, q, quantile, n)``; NULL group keys form
     their own group.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
+    return quantiles_of_counts(sorted_counts(df, groups, value), groups, value, probs)
+
+
+def quantiles_of_counts(ordered: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """:func:`exact_quantiles` of values that :func:`sorted_counts` has counted."""
     g = list(groups)
-    vc = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("_c"))
-    # Range partitioning puts contiguous (group, value) ranges in each task; the
-    # checkpoint fixes which partition every row landed in.
-    ordered = (
-        vc.repartitionByRange(*[F.col(c).asc_nulls_first() for c in g], F.col(value))
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
     parts = ordered.groupBy(*g, "_pid").agg(F.sum("_c").alias("_pc"))
     by_group = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(0))
     parts = parts.withColumn(

@@ -57,6 +57,18 @@ def _lookup(key: str, slot: str) -> Column:
     )
 
 
+def _session_lookup(key: str, slot: str) -> Column:
+    """One parameter by a search of its own, which stays cheap where the optimizer copies it into a filter.
+
+    The outer one-element array binds the found entries to a name, so they are
+    searched for once although they are used twice.
+    """
+    found = F.filter(F.col("event_params"), lambda p: p["key"] == key)
+    repeated = F.raise_error(F.lit(f"event parameter '{key}' occurs more than once in one hit"))
+    value = F.transform(F.array(found), lambda f: F.when(F.size(f) > 1, repeated).otherwise(F.get(f, F.lit(0))["value"][slot]))
+    return F.get(value, F.lit(0))
+
+
 def extract_event_params(raw: DataFrame, params=REQUESTED_PARAMS) -> DataFrame:
     """Add one typed column per requested parameter, read from its value slot.
 
@@ -64,7 +76,9 @@ def extract_event_params(raw: DataFrame, params=REQUESTED_PARAMS) -> DataFrame:
     a requested key repeated within one hit fails the query.
     """
     withp = requested_params(raw, params)
-    return withp.withColumns({name: _lookup(key, slot) for name, key, slot in params}).drop("_params", "_nreq")
+    # Session reports filter on the session id.
+    lookup = {name: (_session_lookup if name == "session_id" else _lookup)(key, slot) for name, key, slot in params}
+    return withp.withColumns(lookup).drop("_params", "_nreq")
 
 
 def unpack_structs(raw: DataFrame, fields=STRUCT_FIELDS) -> DataFrame:
