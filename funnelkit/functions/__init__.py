@@ -12,7 +12,6 @@ from funnelkit.functions.columns import (
     utc_hour,
     shard_date,
 )
-from funnelkit.functions.params import event_param
 from funnelkit.functions.stats import (
     normal_two_sided_p,
     pooled_z,
@@ -28,7 +27,6 @@ __all__ = [
     "utc_date",
     "utc_hour",
     "shard_date",
-    "event_param",
     "normal_two_sided_p",
     "pooled_z",
     "farm_fingerprint",

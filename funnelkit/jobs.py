@@ -410,7 +410,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "funnel_flags": wh.write(sessions.funnel_flags(stage), "intermediate", "funnel_flags"),
         "test_groups": wh.write(groups_of(distinct_users(stage)), "intermediate", "test_groups"),
     }
-    tables["funnel_mart"] = funnel.funnel_mart_from_layers(tables["funnel_flags"], tables["test_groups"], tables["sessions"])
+    mart = funnel.funnel_mart_from_layers(tables["funnel_flags"], tables["test_groups"], tables["sessions"])
+    tables["funnel_mart"] = wh.write(mart, "marts", "funnel_mart")
     return layer_quality_report(tables)
 
 

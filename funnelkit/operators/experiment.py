@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import money_sum, round_half_away, safe_divide, utc_date
 from funnelkit.functions.stats import normal_two_sided_p, pooled_z
-from funnelkit.operators.assignment import matched_arm
+from funnelkit.operators.assignment import attach_groups, matched_arm
 from funnelkit.operators.funnel import enrich_sessions, not_set
 from funnelkit.operators.sessions import session_facts
 from funnelkit.operators.staging import STAGED_EVENTS_SQL
@@ -150,8 +150,7 @@ def build_experiment_mart(events: DataFrame, hash: str = "farmhash64") -> DataFr
 
 def experiment_mart_from_layers(flags: DataFrame, groups: DataFrame) -> DataFrame:
     """The experiment mart from stored flags and an assignment table (left join on user)."""
-    labelled = flags.join(groups.select("user_pseudo_id", "aa_group"), "user_pseudo_id", "left")
-    return experiment_results(pivot_groups(group_stats(labelled)))
+    return experiment_results(pivot_groups(group_stats(attach_groups(flags, groups))))
 
 
 def experiment_group_stats(events: DataFrame, hash: str = "farmhash64") -> DataFrame:

@@ -55,7 +55,3 @@ def build_layer(warehouse: Warehouse, name: str, df: DataFrame, checks: Sequence
             if r["status"] != "pass":
                 warnings.warn(f"{name}: {r['check_name']} has {r['failures']} failures ({r['status']})", stacklevel=2)
     return BuiltLayer(table, rows)
-
-
-def failing_checks(results: DataFrame) -> DataFrame:
-    return results.where(F.col("status") != F.lit("pass"))

@@ -8,8 +8,6 @@ output exactly-once across restarts.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +43,3 @@ class BatchLog:
         newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
         out = {c: F.col(c) for c in keys} | {c: F.col(f"_v.{c}").alias(c) for c in values}
         return rows.groupBy(*keys).agg(newest).select(*[out[c] for c in rows.columns if c != "batch_id"])
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
