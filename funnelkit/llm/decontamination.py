@@ -4,20 +4,24 @@ Numbers, names and units in a text give way to typed placeholders, so a
 benchmark question that was copied with other numbers or names keeps its
 template.  Windows of template words are matched by hash.  The original words
 of the placeholders, the slots, must then map consistently: the same benchmark
-word always to the same word of the document.
+word always to the same word of the document.  Windows of the plain words, in
+lower case and without placeholders, are matched beside them.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.llm.documents import map_arrow, stored
-from funnelkit.llm.shingles import find_words, hash_runs, join_words, text_blocks
+from funnelkit.llm.shingles import hash_runs, join_words, text_blocks
 
 #: Words in a window; of these, at least half must be ordinary words.
 WINDOW_WORDS = 8
@@ -37,11 +41,36 @@ UNITS = (
 ).split()
 
 _NUMBER, _NAME, _UNIT = (np.uint64(i) for i in (1, 2, 3))
+#: Keeps hashes of plain windows apart from those of template windows.
+_PLAIN = np.uint64(0x5BD1E9955BD1E995)
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
-#: Signs that are no part of a word at its ends: ASCII punctuation other than digits and letters.
-_PUNCTUATION = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?:\""))
-_UPPER = np.isin(np.arange(256), list(range(ord("A"), ord("Z") + 1)))
+
+# Classes of characters.  A letter of a script without spaces is a word by itself.
+_LETTER, _ALONE, _SIGN = 1, 2, 3
+_SIGNS = "+-*/=<>^"
+_WITHOUT_SPACES = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF))
+
+
+def _classes() -> np.ndarray:
+    out = np.array([unicodedata.category(chr(i))[0] in "LMN" for i in range(1 << 16)], np.uint8)
+    for first, last in _WITHOUT_SPACES:
+        out[first : last + 1] *= _ALONE
+    out[[ord(c) for c in _SIGNS]] = _SIGN
+    return out
+
+
+_CLASS = _classes()
+
+
+class Words(NamedTuple):
+    """The words of one text: template words with their slots (0 for ordinary words), and the plain words."""
+
+    shown: np.ndarray
+    slots: np.ndarray
+    plain: np.ndarray
+    #: Whether a plain word is a number or a sign.
+    bare: np.ndarray
 
 
 def _unit_hashes() -> np.ndarray:
@@ -50,79 +79,159 @@ def _unit_hashes() -> np.ndarray:
     return hash_runs(data, ends - [len(u) for u in UNITS], ends)
 
 
-def templates(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the hashes of its template words and of its slots (0 for ordinary words)."""
+def _lower(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The texts, and the same in lower case with every character at the same byte."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    low = pc.utf8_lower(texts)
+    if not pc.all(pc.equal(pc.binary_length(texts), pc.binary_length(low)), min_count=0).as_py():
+        # A few capitals take more or fewer bytes than their small letter.
+        texts = pc.replace_substring(texts, "\u0130", "I")
+        low = pc.utf8_lower(texts)
+        texts = pc.if_else(pc.equal(pc.binary_length(texts), pc.binary_length(low)), texts, low)
+    return texts, low
+
+
+def _find_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words in a block, and which of them are signs.
+
+    Words are runs of letters and digits, with the marks inside numbers and
+    compounds, whatever punctuation or markup stands around them.  Signs of
+    arithmetic count where they stand between two words.
+    """
+    kind = _CLASS[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at] = True
+    lead = np.flatnonzero(data >= 0xC0)
+    if len(lead):
+        width = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+        code = data[lead].astype(np.int64) & (0x7F >> width)
+        for i in (1, 2, 3):
+            more = width > i
+            code[more] = code[more] << 6 | data[lead[more] + i] & 0x3F
+        found = np.where(code < 1 << 16, _CLASS[code & 0xFFFF], np.where(code >= 1 << 17, _ALONE, 0)).astype(np.uint8)
+        for i in range(4):
+            more = width > i
+            kind[lead[more] + i] = found[more]
+        cut[lead[found == _ALONE]] = True
+    # Marks inside a word: 3.5, 1,000, 12:30, 3/4, well-known, don't, snake_case, and the minus of -3.
+    marks = np.flatnonzero(np.isin(data, np.frombuffer(b".,:/-'_", np.uint8)))
+    marks = marks[(marks + 1 < len(data)) & ~cut[marks + 1]]
+    before = np.where((marks > 0) & ~cut[marks], marks - 1, marks)
+    number = _DIGIT[data[marks + 1]]
+    word = (kind[before] == _LETTER) & (kind[marks + 1] == _LETTER)
+    joint = np.isin(data[marks], np.frombuffer(b"-'_", np.uint8))
+    inside = np.where(joint, word, number & _DIGIT[data[before]]) | (data[marks] == ord("-")) & number & (kind[before] != _ALONE)
+    kind[marks[inside]] = _LETTER
+    edge = cut.copy()
+    edge[1:-1] |= kind[1:] != kind[:-1]
+    starts, ends = np.flatnonzero(edge[:-1] & (kind > 0)), np.flatnonzero(edge[1:] & (kind > 0)) + 1
+    sign = kind[starts] == _SIGN
+    # A sign counts with space or words on both sides; markup, and quote marks and bullets at the start of a line, do not.
+    at_sign = np.flatnonzero(sign)
+    a, b = starts[at_sign], ends[at_sign]
+    left = np.where(cut[a], ord("\n"), data[a - 1])
+    right = np.where(cut[b], ord("\n"), data[np.minimum(b, len(data) - 1)])
+    lone = (left == 0x20) & (right == 0x20)
+    kept = np.ones(len(starts), bool)
+    kept[at_sign] = lone | (_CLASS[left] == _LETTER) & (_CLASS[right] == _LETTER)
+    return starts[kept], ends[kept], sign[kept]
+
+
+def find_words(texts: pa.Array) -> Iterator[Words]:
+    """The words of each text."""
     units = _unit_hashes()
-    for _, _, data, at in text_blocks(texts):
-        starts, ends, counts = find_words(data, at)
-        if not len(starts):
-            yield from ((np.zeros(0, np.uint64),) * 2 for _ in at[1:])
+    for (_, _, data, at), (_, _, low, _) in zip(*map(text_blocks, _lower(texts))):
+        if not len(data):
+            yield from (Words(*(np.zeros(0, np.uint64),) * 3, np.zeros(0, bool)) for _ in at[1:])
             continue
-        sentence = np.concatenate(([True], _ENDS_SENTENCE[data[ends[:-1] - 1]]))
-        sentence[counts[:-1][counts[:-1] < len(starts)]] = True
+        starts, ends, sign = _find_words(data, at)
+        counts = np.searchsorted(starts, at)
+        first = np.zeros(len(starts) + 1, bool)
+        first[counts] = True
+        first = first[:-1]
+        words = hash_runs(low, starts, ends)
         digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
-        # Trim punctuation around each word; words of nothing else disappear.
-        solid = np.flatnonzero(~_PUNCTUATION[data])
-        first, last = np.searchsorted(solid, starts), np.searchsorted(solid, ends) - 1
-        real = last >= first
-        counts = np.concatenate(([0], np.cumsum(real)))[counts]
-        starts, ends, sentence = solid[first[real]], solid[last[real]] + 1, sentence[real]
-        words = hash_runs(data, starts, ends)
         number = digits[ends] > digits[starts]
-        unit = np.isin(words, units) & np.concatenate(([False], number[:-1]))
-        name = _UPPER[data[starts]] & ~sentence & ~number & ~unit
+        bare = number | sign
+        unit = np.isin(words, units) & np.concatenate(([False], number[:-1]))[: len(words)] & ~first
+        # Only the first character tells a name; it has up to four bytes.
+        changed = np.concatenate(([0], np.cumsum(data != low)))
+        width = 1 + (data[starts] >= 0xC0) + (data[starts] >= 0xE0) + (data[starts] >= 0xF0)
+        sentence = first | _ENDS_SENTENCE[data[np.maximum(starts - 2, 0)]] | _ENDS_SENTENCE[data[starts - 1]]
+        name = (changed[starts + width] > changed[starts]) & ~sentence & ~number & ~unit
         slots = np.where(number | unit | name, words | np.uint64(1), np.uint64(0))
         shown = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], words)
         for a, b in zip(counts[:-1], counts[1:]):
-            yield shown[a:b], slots[a:b]
+            own = ~sign[a:b]
+            yield Words(shown[a:b][own], slots[a:b][own], words[a:b], bare[a:b])
 
 
-def windows(shown: np.ndarray, slots: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the windows with enough ordinary words."""
+def windows(shown: np.ndarray, empty: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the windows in which at most half of the words are ``empty``."""
     if len(shown) < size:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    filled = np.concatenate(([0], np.cumsum(slots > 0)))
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    filled = np.concatenate(([0], np.cumsum(empty)))
     places = np.flatnonzero(2 * (filled[size:] - filled[:-size]) <= size)
-    return places, join_words(shown, size)[places].view(np.int64)
+    return places, join_words(shown, size)[places]
+
+
+def _of_item(words: Words) -> Iterator[tuple]:
+    """``(kind, size, least share, places, hashes)`` of the windows by which a benchmark text is found."""
+    size = min(len(words.shown), WINDOW_WORDS)
+    if size >= LEAST_WORDS:
+        yield "template", size, LEAST_SHARE, *windows(words.shown, words.slots > 0, size)
+    size = min(len(words.plain), WINDOW_WORDS)
+    if size >= LEAST_WORDS:
+        yield "plain", size, LEAST_SHARE, *windows(words.plain, words.bare, size)
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """``(item, size, place, hash, n_windows, slots)`` of all benchmark windows."""
+    """``(item, kind, size, place, hash, n_windows, least, slots)`` of all benchmark windows."""
 
     def make():
         def cut(items, texts):
-            out = {n: [] for n in ("item", "size", "place", "hash", "n_windows", "slots")}
-            for item, (shown, slots) in zip(items.to_pylist(), templates(texts)):
-                size = min(len(shown), WINDOW_WORDS)
-                if size < LEAST_WORDS:
-                    continue
-                places, hashes = windows(shown, slots, size)
-                for place, code in zip(places.tolist(), hashes.tolist()):
-                    row = (item, size, place, code, len(places), slots[place : place + size].view(np.int64))
-                    for values, value in zip(out.values(), row):
-                        values.append(value)
+            out = {n: [] for n in ("item", "kind", "size", "place", "hash", "n_windows", "least", "slots")}
+            for item, words in zip(items.to_pylist(), find_words(texts)):
+                for kind, size, least, places, hashes in _of_item(words):
+                    template = kind == "template"
+                    hashes = (hashes if template else hashes ^ _PLAIN).view(np.int64)
+                    for place, code in zip(places.tolist(), hashes.tolist()):
+                        slots = words.slots[place : place + size].view(np.int64) if template else []
+                        row = (item, kind, size, place, code, len(places), least, slots)
+                        for values, value in zip(out.values(), row):
+                            values.append(value)
             return out
 
         return cut
 
     kind = benchmark.schema["item"].dataType.simpleString()
-    return map_arrow(benchmark, make, f"item {kind}, size int, place int, hash long, n_windows int, slots array<long>")
+    return map_arrow(
+        benchmark, make, f"item {kind}, kind string, size int, place int, hash long, n_windows int, least double, slots array<long>"
+    )
 
 
-def _matches(keyed: DataFrame, wanted: dict[int, np.ndarray]) -> DataFrame:
-    """Windows of the documents whose hash is among the wanted ones of their size."""
+def _matches(keyed: DataFrame, wanted: dict[tuple[bool, int], np.ndarray]) -> DataFrame:
+    """Windows of the documents whose hash is among the wanted ones of their size, for template and for plain words."""
     shared = keyed.sparkSession.sparkContext.broadcast(wanted)
 
     def make():
         def find(ids, keys, texts):
             out = {n: [] for n in ("id", "text_key", "hash", "doc_place", "doc_slots")}
-            for row, (shown, slots) in enumerate(templates(texts)):
-                for size, sought in shared.value.items():
-                    places, hashes = windows(shown, slots, size)
+            for row, words in enumerate(find_words(texts)):
+                for (template, size), sought in shared.value.items():
+                    if template:
+                        places, hashes = windows(words.shown, words.slots > 0, size)
+                    elif len(words.plain) >= size:
+                        hashes = join_words(words.plain, size) ^ _PLAIN
+                        places = np.arange(len(hashes))
+                    else:
+                        continue
+                    hashes = hashes.view(np.int64)
                     at = np.searchsorted(sought, hashes).clip(max=len(sought) - 1)
                     for i in np.flatnonzero(sought[at] == hashes).tolist():
                         place = int(places[i])
-                        found = (ids[row].as_py(), keys[row].as_py(), int(hashes[i]), place, slots[place : place + size].view(np.int64))
+                        slots = words.slots[place : place + size].view(np.int64) if template else []
+                        found = (ids[row].as_py(), keys[row].as_py(), int(hashes[i]), place, slots)
                         for values, value in zip(out.values(), found):
                             values.append(value)
             return out
@@ -139,7 +248,8 @@ def find_contamination(
     """Benchmark items found in documents: ``(id, text_key, item, share, verbatim)``.
 
     An item counts as found if at least half of its windows occur in the text,
-    in the same order and distance, and its slots map consistently.  ``share``
+    in the same order and distance: those of its plain words in any letter
+    case, or those of its template with slots that map consistently.  ``share``
     is that part, ``verbatim`` tells whether all slots hold the benchmark's own
     words, and ``text_key`` is the 64-bit hash of the text.  Documents without
     a finding have no row; repeated rows have theirs once.  NULL or short
@@ -151,20 +261,21 @@ def find_contamination(
     passes = items.count() // WINDOWS_PER_PASS + 1
     matches = None
     for turn in range(passes):
-        part = items.where(F.pmod("hash", F.lit(passes)) == turn).select("size", "hash").distinct().toPandas()
-        wanted = {int(size): np.sort(rows["hash"].to_numpy()) for size, rows in part.groupby("size")}
+        part = items.where(F.pmod("hash", F.lit(passes)) == turn)
+        part = part.select((F.col("kind") == "template").alias("template"), "size", "hash").distinct().toPandas()
+        wanted = {(bool(t), int(size)): np.sort(rows["hash"].to_numpy()) for (t, size), rows in part.groupby(["template", "size"])}
         more = _matches(keyed, wanted)
         matches = more if matches is None else matches.unionByName(more)
 
     pairs = stored(matches, "matches").distinct().join(items, "hash")
-    group = ["id", "text_key", "item", (F.col("doc_place") - F.col("place")).alias("shift")]
-    shares = pairs.groupBy(*group).agg((F.count_distinct("place") / F.max("n_windows")).alias("share"))
+    group = ["id", "text_key", "item", "kind", (F.col("doc_place") - F.col("place")).alias("shift")]
+    shares = pairs.groupBy(*group).agg((F.count_distinct("place") / F.max("n_windows")).alias("share"), F.max("least").alias("least"))
     slots = pairs.select(*group, F.explode(F.arrays_zip("slots", "doc_slots")).alias("slot")).where("slot.slots <> 0").distinct()
-    keys = ["id", "text_key", "item", "shift"]
+    keys = ["id", "text_key", "item", "kind", "shift"]
     mapped = slots.groupBy(*keys, "slot.slots").agg(F.count("*").alias("n"), F.max(F.expr("slot.slots <> slot.doc_slots")).alias("changed"))
     mapped = mapped.groupBy(*keys).agg(F.max("n").alias("most"), F.max("changed").alias("changed"))
     same = [shares[k].eqNullSafe(mapped[k]) for k in keys]
-    found = shares.where(F.col("share") >= LEAST_SHARE).join(mapped, same, "left").where("coalesce(most, 1) = 1")
+    found = shares.where(F.col("share") >= F.col("least")).join(mapped, same, "left").where("coalesce(most, 1) = 1")
     best = found.groupBy(*[shares[k] for k in keys[:3]]).agg(
         F.max("share").alias("share"), F.max(~F.coalesce("changed", F.lit(False))).alias("verbatim")
     )

@@ -135,3 +135,15 @@ def test_masks_leave_no_token_value(spark):
     docs = spark.read.parquet(folder("odd") + "/documents.parquet")
     masked = mask_live(find_secrets(docs)).select("text").collect()
     assert not any(re.search(r"token = \"[0-9a-f]{40}", r.text or "") for r in masked)
+
+
+def leaks(spark, docs: list, items: list) -> set:
+    """Pairs (document, item) found, both numbered by their place in the list."""
+    tables = [spark.createDataFrame(list(enumerate(rows)), f"{name} int, text string") for name, rows in (("doc_id", docs), ("item_id", items))]
+    return {(r.doc_id, r.item_id) for r in find_contamination(*tables).collect()}
+
+
+def test_copies_in_other_letter_case_are_found(spark):
+    items = ["Yesterday Doña Inés met Peter Smith in Córdoba, and both of them went to see the old bridge.", "Name the river that flows through Prague."]
+    docs = [items[0].upper(), "so: " + items[0].lower(), "NOW " + items[1].upper(), "The old bridge was seen by both of them."]
+    assert leaks(spark, docs, items) == {(0, 0), (1, 0), (2, 1)}
