@@ -25,8 +25,10 @@ from funnelkit.llm.shingles import hash_runs, join_words, text_blocks
 
 #: Words in a window; of these, at least half must be ordinary words.
 WINDOW_WORDS = 8
-#: Benchmark texts with fewer words are too common to be told from chance.
+#: Benchmark texts with fewer words have to occur as they are.
 LEAST_WORDS = 5
+#: With fewer words than this, a benchmark text counts only where it has a line to itself: "Yes" in a sentence is no copy.
+LEAST_INLINE_WORDS = 3
 #: Part of an item's windows that must occur in a document.
 LEAST_SHARE = 0.5
 #: Windows sent to the executors at once; a larger benchmark takes several passes over the documents.
@@ -71,6 +73,8 @@ class Words(NamedTuple):
     plain: np.ndarray
     #: Whether a plain word is a number or a sign.
     bare: np.ndarray
+    #: Whether a plain word is the first of a line.
+    opens: np.ndarray
 
 
 def _unit_hashes() -> np.ndarray:
@@ -142,7 +146,7 @@ def find_words(texts: pa.Array) -> Iterator[Words]:
     units = _unit_hashes()
     for (_, _, data, at), (_, _, low, _) in zip(*map(text_blocks, _lower(texts))):
         if not len(data):
-            yield from (Words(*(np.zeros(0, np.uint64),) * 3, np.zeros(0, bool)) for _ in at[1:])
+            yield from (Words(*(np.zeros(0, np.uint64),) * 3, *(np.zeros(0, bool),) * 2) for _ in at[1:])
             continue
         starts, ends, sign = _find_words(data, at)
         counts = np.searchsorted(starts, at)
@@ -153,6 +157,9 @@ def find_words(texts: pa.Array) -> Iterator[Words]:
         digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
         number = digits[ends] > digits[starts]
         bare = number | sign
+        lines = np.concatenate(([0], np.cumsum(data == ord("\n"))))
+        opens = first.copy()
+        opens[1:] |= lines[starts[1:]] > lines[ends[:-1]]
         unit = np.isin(words, units) & np.concatenate(([False], number[:-1]))[: len(words)] & ~first
         # Only the first character tells a name; it has up to four bytes.
         changed = np.concatenate(([0], np.cumsum(data != low)))
@@ -163,7 +170,7 @@ def find_words(texts: pa.Array) -> Iterator[Words]:
         shown = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], words)
         for a, b in zip(counts[:-1], counts[1:]):
             own = ~sign[a:b]
-            yield Words(shown[a:b][own], slots[a:b][own], words[a:b], bare[a:b])
+            yield Words(shown[a:b][own], slots[a:b][own], words[a:b], bare[a:b], opens[a:b])
 
 
 def windows(shown: np.ndarray, empty: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,12 +184,17 @@ def windows(shown: np.ndarray, empty: np.ndarray, size: int) -> tuple[np.ndarray
 
 def _of_item(words: Words) -> Iterator[tuple]:
     """``(kind, size, least share, places, hashes)`` of the windows by which a benchmark text is found."""
-    size = min(len(words.shown), WINDOW_WORDS)
-    if size >= LEAST_WORDS:
-        yield "template", size, LEAST_SHARE, *windows(words.shown, words.slots > 0, size)
-    size = min(len(words.plain), WINDOW_WORDS)
-    if size >= LEAST_WORDS:
-        yield "plain", size, LEAST_SHARE, *windows(words.plain, words.bare, size)
+    found = False
+    for kind, shown, empty in (("template", words.shown, words.slots > 0), ("plain", words.plain, words.bare)):
+        size = min(len(shown), WINDOW_WORDS)
+        if size >= LEAST_WORDS:
+            places, hashes = windows(shown, empty, size)
+            found |= len(places) > 0
+            yield kind, size, LEAST_SHARE, places, hashes
+    if not found and len(words.plain):
+        # Short texts and those of little but numbers: every word has to be there.
+        hashes = join_words(words.plain, WINDOW_WORDS)
+        yield "exact", min(len(words.plain), WINDOW_WORDS), 1.0, np.arange(len(hashes)), hashes
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
@@ -224,6 +236,9 @@ def _matches(keyed: DataFrame, wanted: dict[tuple[bool, int], np.ndarray]) -> Da
                     elif len(words.plain) >= size:
                         hashes = join_words(words.plain, size) ^ _PLAIN
                         places = np.arange(len(hashes))
+                        if size < LEAST_INLINE_WORDS:
+                            places = np.flatnonzero(words.opens[: len(hashes)] & np.append(words.opens, True)[size:])
+                            hashes = hashes[places]
                     else:
                         continue
                     hashes = hashes.view(np.int64)
@@ -252,8 +267,11 @@ def find_contamination(
     case, or those of its template with slots that map consistently.  ``share``
     is that part, ``verbatim`` tells whether all slots hold the benchmark's own
     words, and ``text_key`` is the 64-bit hash of the text.  Documents without
-    a finding have no row; repeated rows have theirs once.  NULL or short
-    benchmark texts (under five words) are never found.
+    a finding have no row; repeated rows have theirs once.  Items under five
+    words, or of little but numbers, are found only if all their words and
+    signs occur in a row; those of one or two words need a line to themselves.
+    A letter of a script without spaces counts as a word.  Texts that are NULL
+    or have no word are never found.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).distinct()
     items = stored(_item_windows(items), "benchmark")

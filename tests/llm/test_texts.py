@@ -147,3 +147,17 @@ def test_copies_in_other_letter_case_are_found(spark):
     items = ["Yesterday Doña Inés met Peter Smith in Córdoba, and both of them went to see the old bridge.", "Name the river that flows through Prague."]
     docs = [items[0].upper(), "so: " + items[0].lower(), "NOW " + items[1].upper(), "The old bridge was seen by both of them."]
     assert leaks(spark, docs, items) == {(0, 0), (1, 0), (2, 1)}
+
+
+def test_short_items_and_items_of_numbers_are_found_as_they_are(spark):
+    items = ["What is 12 + 7 - 3 * 5?", "Solve 3x = 12", "中国的首都是哪里？", "Yes", "1 2 3 4 5 6 7 8 9 10 11", "谁写的"]
+    docs = [
+        "Quiz: what is 12 + 7 - 3 * 5? Yes, it is 4.",
+        "What is 12 * 7 + 3 - 5? Solve 3x + 12",
+        "**Solve 3x = 12** now",
+        "问题一：中国的首都是哪里？北京。谁写的？",
+        "Is it so?\nYes.\nGood",
+        "0 1 2 3 4 5 6 7 8 9 10 12",
+        "0 1 2 3 4 5 6 7 8 9 10 11 12",
+    ]
+    assert leaks(spark, docs, items) == {(0, 0), (2, 1), (3, 2), (3, 5), (4, 3), (6, 4)}
