@@ -42,11 +42,18 @@ UNITS = (
     " percent dollar dollars euro euros cent cents"
 ).split()
 
+#: Words that often open a sentence and are no names; every other capitalised word counts as one, wherever it stands.
+OPENERS = (
+    "what which who whom whose when where why how if the a an this that these those there in on at of for from to by with"
+    " and but or is are was were does do did can could should would each every all some find solve let name calculate compute suppose"
+    " after before during der die das ein eine wer was wo wann warum wie wenn welche welcher welches"
+    " le la les un une qui que quand comment combien si el los las una cuando donde como"
+).split()
+
 _NUMBER, _NAME, _UNIT = (np.uint64(i) for i in (1, 2, 3))
 #: Keeps hashes of plain windows apart from those of template windows.
 _PLAIN = np.uint64(0x5BD1E9955BD1E995)
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
-_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?:\""))
 
 # Classes of characters.  A letter of a script without spaces is a word by itself.
 _LETTER, _ALONE, _SIGN = 1, 2, 3
@@ -77,10 +84,10 @@ class Words(NamedTuple):
     opens: np.ndarray
 
 
-def _unit_hashes() -> np.ndarray:
-    data = np.frombuffer("".join(UNITS).encode(), np.uint8)
-    ends = np.cumsum([len(u) for u in UNITS])
-    return hash_runs(data, ends - [len(u) for u in UNITS], ends)
+def _hashes(words: list[str]) -> np.ndarray:
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    ends = np.cumsum([len(w) for w in words])
+    return hash_runs(data, ends - [len(w) for w in words], ends)
 
 
 def _lower(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -143,7 +150,7 @@ def _find_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def find_words(texts: pa.Array) -> Iterator[Words]:
     """The words of each text."""
-    units = _unit_hashes()
+    units, openers = _hashes(UNITS), _hashes(OPENERS)
     for (_, _, data, at), (_, _, low, _) in zip(*map(text_blocks, _lower(texts))):
         if not len(data):
             yield from (Words(*(np.zeros(0, np.uint64),) * 3, *(np.zeros(0, bool),) * 2) for _ in at[1:])
@@ -160,12 +167,16 @@ def find_words(texts: pa.Array) -> Iterator[Words]:
         lines = np.concatenate(([0], np.cumsum(data == ord("\n"))))
         opens = first.copy()
         opens[1:] |= lines[starts[1:]] > lines[ends[:-1]]
-        unit = np.isin(words, units) & np.concatenate(([False], number[:-1]))[: len(words)] & ~first
         # Only the first character tells a name; it has up to four bytes.
         changed = np.concatenate(([0], np.cumsum(data != low)))
         width = 1 + (data[starts] >= 0xC0) + (data[starts] >= 0xE0) + (data[starts] >= 0xF0)
-        sentence = first | _ENDS_SENTENCE[data[np.maximum(starts - 2, 0)]] | _ENDS_SENTENCE[data[starts - 1]]
-        name = (changed[starts + width] > changed[starts]) & ~sentence & ~number & ~unit
+        capital = changed[starts + width] > changed[starts]
+        # Whether only a space parts a word from the one before.
+        close = ~first
+        close[1:] &= (starts[1:] == ends[:-1] + 1) & (data[starts[1:] - 1] == 0x20)
+        unit = np.isin(words, units) & close & ~capital
+        unit[1:] &= number[:-1]
+        name = capital & ~number & ~np.isin(words, openers)
         slots = np.where(number | unit | name, words | np.uint64(1), np.uint64(0))
         shown = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], words)
         for a, b in zip(counts[:-1], counts[1:]):

@@ -161,3 +161,9 @@ def test_short_items_and_items_of_numbers_are_found_as_they_are(spark):
         "0 1 2 3 4 5 6 7 8 9 10 11 12",
     ]
     assert leaks(spark, docs, items) == {(0, 0), (2, 1), (3, 2), (3, 5), (4, 3), (6, 4)}
+
+
+def test_questions_are_found_whatever_stands_before_them(spark):
+    items = ["What is the capital of France?", "In which year did the war with Spain end?"]
+    docs = [before + item for before in ("Question 12\n", "1) ", "so, ", "“", "<p>", "") for item in (items[0], items[1].replace("Spain", "Peru"))]
+    assert leaks(spark, docs, items) == {(i, i % 2) for i in range(len(docs))}
