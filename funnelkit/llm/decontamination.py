@@ -53,6 +53,7 @@ OPENERS = (
 _NUMBER, _NAME, _UNIT = (np.uint64(i) for i in (1, 2, 3))
 #: Keeps hashes of plain windows apart from those of template windows.
 _PLAIN = np.uint64(0x5BD1E9955BD1E995)
+_LOW = np.uint64(0xFFFFFFFF)
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 
 # Classes of characters.  A letter of a script without spaces is a word by itself.
@@ -177,10 +178,18 @@ def find_words(texts: pa.Array) -> Iterator[Words]:
         unit = np.isin(words, units) & close & ~capital
         unit[1:] &= number[:-1]
         name = capital & ~number & ~np.isin(words, openers)
-        slots = np.where(number | unit | name, words | np.uint64(1), np.uint64(0))
+        # Names of several words are one word of the template.  The upper half of a slot is
+        # the name's first word, so "Ann Lee" may be "Ann" later on; the lower half has all words.
+        joined = name & close
+        joined[1:] &= name[:-1]
+        heads = np.flatnonzero(~joined)
+        whole = words.copy()
+        if len(heads):
+            whole[heads] = np.add.reduceat(words, heads)
+        slots = np.where(number | unit | name, words & ~_LOW | whole & _LOW | np.uint64(1), np.uint64(0))
         shown = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], words)
         for a, b in zip(counts[:-1], counts[1:]):
-            own = ~sign[a:b]
+            own = ~(sign | joined)[a:b]
             yield Words(shown[a:b][own], slots[a:b][own], words[a:b], bare[a:b], opens[a:b])
 
 
@@ -301,7 +310,9 @@ def find_contamination(
     shares = pairs.groupBy(*group).agg((F.count_distinct("place") / F.max("n_windows")).alias("share"), F.max("least").alias("least"))
     slots = pairs.select(*group, F.explode(F.arrays_zip("slots", "doc_slots")).alias("slot")).where("slot.slots <> 0").distinct()
     keys = ["id", "text_key", "item", "kind", "shift"]
-    mapped = slots.groupBy(*keys, "slot.slots").agg(F.count("*").alias("n"), F.max(F.expr("slot.slots <> slot.doc_slots")).alias("changed"))
+    mapped = slots.groupBy(*keys, F.shiftright("slot.slots", 32).alias("first")).agg(
+        F.count_distinct(F.shiftright("slot.doc_slots", 32)).alias("n"), F.max(F.expr("slot.slots <> slot.doc_slots")).alias("changed")
+    )
     mapped = mapped.groupBy(*keys).agg(F.max("n").alias("most"), F.max("changed").alias("changed"))
     same = [shares[k].eqNullSafe(mapped[k]) for k in keys]
     found = shares.where(F.col("share") >= F.col("least")).join(mapped, same, "left").where("coalesce(most, 1) = 1")

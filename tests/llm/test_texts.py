@@ -167,3 +167,10 @@ def test_questions_are_found_whatever_stands_before_them(spark):
     items = ["What is the capital of France?", "In which year did the war with Spain end?"]
     docs = [before + item for before in ("Question 12\n", "1) ", "so, ", "“", "<p>", "") for item in (items[0], items[1].replace("Spain", "Peru"))]
     assert leaks(spark, docs, items) == {(i, i % 2) for i in range(len(docs))}
+
+
+def test_names_at_sentence_starts_and_of_several_words_may_change(spark):
+    question = "{0} has {2} apples. {0} gives {3} to {1}. How many apples does {0} have left?"
+    docs = [question.format(*x) for x in (("Sam", "Eve", 9, 4), ("Mary Ann Lee", "Eve", 7, 3), ("Élodie", "Bob Ray", 8, 1))]
+    docs += [question.format("Sam", "Eve", 9, 4).replace("does Sam", "does Kim")]
+    assert leaks(spark, docs, [question.format("Tom", "Ann", 5, 2)]) == {(0, 0), (1, 0), (2, 0)}
