@@ -31,6 +31,8 @@ LEAST_WORDS = 5
 LEAST_INLINE_WORDS = 3
 #: Part of an item's windows that must occur in a document.
 LEAST_SHARE = 0.5
+#: So many original words in a row are a copy, however small a part of the item they are.
+RUN_WORDS = 13
 #: Windows sent to the executors at once; a larger benchmark takes several passes over the documents.
 WINDOWS_PER_PASS = 2_000_000
 #: Units of measure, matched after a number.
@@ -211,6 +213,7 @@ def _of_item(words: Words) -> Iterator[tuple]:
             places, hashes = windows(shown, empty, size)
             found |= len(places) > 0
             yield kind, size, LEAST_SHARE, places, hashes
+    yield "run", RUN_WORDS, 0.0, *windows(words.plain, words.bare, RUN_WORDS)
     if not found and len(words.plain):
         # Short texts and those of little but numbers: every word has to be there.
         hashes = join_words(words.plain, WINDOW_WORDS)
@@ -284,7 +287,8 @@ def find_contamination(
 
     An item counts as found if at least half of its windows occur in the text,
     in the same order and distance: those of its plain words in any letter
-    case, or those of its template with slots that map consistently.  ``share``
+    case, or those of its template with slots that map consistently.  Thirteen of its
+    words in a row are enough whatever part of the item they are.  ``share``
     is that part, ``verbatim`` tells whether all slots hold the benchmark's own
     words, and ``text_key`` is the 64-bit hash of the text.  Documents without
     a finding have no row; repeated rows have theirs once.  Items under five

@@ -174,3 +174,9 @@ def test_names_at_sentence_starts_and_of_several_words_may_change(spark):
     docs = [question.format(*x) for x in (("Sam", "Eve", 9, 4), ("Mary Ann Lee", "Eve", 7, 3), ("Élodie", "Bob Ray", 8, 1))]
     docs += [question.format("Sam", "Eve", 9, 4).replace("does Sam", "does Kim")]
     assert leaks(spark, docs, [question.format("Tom", "Ann", 5, 2)]) == {(0, 0), (1, 0), (2, 0)}
+
+
+def test_long_parts_of_long_items_are_found(spark):
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "re", "sa", "ti") for b in ("ba", "do", "fe", "gi", "hu", "jo", "ke", "pa")]
+    docs = [" ".join(["so", *words[a:b], "end"]) for a, b in ((0, 30), (20, 33), (20, 32))]
+    assert leaks(spark, docs, [" ".join(words)]) == {(0, 0), (1, 0)}
