@@ -3,9 +3,11 @@
 A passage repeats if a string of ``length`` bytes also starts in a document
 with a smaller id.  Every such string is dealt out by its minimizer, the
 smallest hash of the short strings in it, so equal strings meet in one task.
-Neighbouring strings with the same minimizer travel as one fragment.  A task
-sorts the suffixes of the distinct fragments of a few minimizers at a time;
-equal strings then lie side by side, and the smallest id among them decides.
+Neighbouring strings with the same minimizer travel as one fragment.  Equal
+fragments are first reduced to the one with the smallest id.  A task then sorts
+the suffixes of the fragments of a few minimizers at a time; equal strings lie
+side by side, and the smallest id among them decides.  A minimizer with too
+many fragments for one task has its strings dealt out one by one instead.
 """
 
 from __future__ import annotations
@@ -116,56 +118,71 @@ def lowest_ids(pieces: list[bytes], ids: np.ndarray, length: int) -> tuple[np.nd
     return low, begins
 
 
-def _spans(length: int):
-    """Bytes to remove, from the fragments of one task sorted by minimizer."""
-    schema = pa.schema([("row_key", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+def _sorted_spans(length: int):
+    """Bytes that distinct fragments lose to others with their minimizer; the rows come sorted by minimizer."""
+    schema = pa.schema([("fragment", pa.binary()), ("id", pa.int64()), ("from", pa.int32()), ("to", pa.int32())])
 
     def spans(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*rows)) or [(), (), ()]
+        columns = list(zip(*rows)) or [()] * len(schema)
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     def resolve(rows: list[tuple]) -> list[tuple]:
-        pieces: dict[bytes, int] = {}
-        for _, doc, _, _, _, piece in rows:
-            pieces[piece] = min(doc, pieces.get(piece, doc))
-        low, begins = lowest_ids(list(pieces), np.array(list(pieces.values())), length)
-        number, out = {p: i for i, p in enumerate(pieces)}, []
-        for _, doc, key, start, _, piece in rows:
-            n = number[piece]
+        low, begins = lowest_ids([r[3] for r in rows], np.array([r[2] for r in rows]), length)
+        out = []
+        for n, (_, fragment, doc, _) in enumerate(rows):
             gone = np.flatnonzero(low[begins[n] : begins[n + 1]] < doc)
             if len(gone):
                 # Passages that touch or overlap are one span.
                 for part in np.split(gone, np.flatnonzero(np.diff(gone) > length) + 1):
-                    out.append((key, start + int(part[0]), start + int(part[-1]) + length))
+                    out.append((fragment, doc, int(part[0]), int(part[-1]) + length))
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
-        done: list[tuple] = []
         size = 0
         rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
         for _, group in groupby(rows, key=lambda r: r[0]):
             group = list(group)
-            done += [(r[2], r[3], r[4]) for r in group if r[5] is None]
-            group = [r for r in group if r[5] is not None]
-            if len({r[1] for r in group}) > 1:
-                texts = {r[5] for r in group}
-                if len(texts) == 1:
-                    done += resolve(group)
-                else:
-                    waiting += group
-                    size += sum(map(len, texts))
+            if len(group) > 1:
+                waiting += group
+                size += sum(len(r[3]) for r in group)
             if size > SORT_BYTES:
-                done += resolve(waiting)
+                yield spans(resolve(waiting))
                 waiting, size = [], 0
-            if len(done) > 10_000:
-                yield spans(done)
-                done = []
-        yield spans(done + (resolve(waiting) if waiting else []))
+        if waiting:
+            yield spans(resolve(waiting))
 
     return run
 
 
+def _lost_spans(pieces: DataFrame, length: int, sort_bytes: int) -> DataFrame:
+    """``(row_key, start, end)`` of all bytes to remove, from the fragments of all documents."""
+    decided = pieces.where("piece IS NULL").select("row_key", "start", "end")
+    fragment = F.unhex(F.sha2("piece", 256)).alias("fragment")
+    held = pieces.where("piece IS NOT NULL").select("id", "row_key", "start", "end", fragment)
+    lowest = pieces.where("piece IS NOT NULL").groupBy("seed", "piece").agg(F.min("id").alias("id"), F.max("id").alias("highest"))
+    lowest = stored(lowest.select("seed", fragment, "id", "piece", "highest"), "fragments")
+
+    # Whoever holds a fragment without having the smallest id loses all of it.
+    shared = lowest.where("highest > id").select("fragment", F.col("id").alias("lowest"))
+    copies = held.join(shared, "fragment").where("id > lowest").select("row_key", "start", "end")
+
+    # The one with the smallest id loses what other fragments have from earlier documents.
+    sizes = lowest.groupBy("seed").agg(F.sum(F.octet_length("piece")).alias("bytes"), F.count("*").alias("n"))
+    large = stored(sizes.where((F.col("bytes") > sort_bytes) & (F.col("n") > 1)).select("seed"), "large-seeds")
+    fragments = lowest.select("seed", "fragment", "id", "piece")
+    few = fragments.join(large, "seed", "left_anti").repartition("seed").sortWithinPartitions("seed")
+    parts = few.mapInArrow(_sorted_spans(length), "fragment binary, id long, from int, to int")
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)).alias("from")
+    strings = fragments.join(large, "seed", "left_semi").select("fragment", "id", "piece", at)
+    strings = strings.select("fragment", "id", "from", F.substring("piece", F.col("from") + 1, F.lit(length)).alias("string"))
+    first = strings.groupBy("string").agg(F.min("id").alias("first"))
+    single = strings.join(first, "string").where("first < id").select("fragment", "id", "from", (F.col("from") + length).alias("to"))
+    parts = held.join(parts.unionByName(single), ["fragment", "id"])
+    parts = parts.select("row_key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+    return decided.unionByName(copies).unionByName(parts)
+
+
 def _keep_rest():
     """Cut the removed spans out of each text."""
 
@@ -186,7 +203,9 @@ def _keep_rest():
     return cut
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", sort_bytes: int = SORT_BYTES
+) -> DataFrame:
     """What each document keeps: ``(id, n_bytes, n_removed, n_spans, kept)``.
 
     Every byte goes that is part of a string of ``length`` bytes which also starts in a
@@ -194,6 +213,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     number of unbroken runs removed.  Texts are UTF-8 bytes, and a NULL text
     is empty.  Rows with the same id don't take passages from each other; rows
     with a NULL id give way to all others.  Other columns are dropped.
+    Minimizers with more than ``sort_bytes`` of distinct fragments are not
+    sorted in one task; the result is the same.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(
@@ -201,8 +222,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     )
     order = keyed.select(F.coalesce(F.col("id").cast("long"), F.lit(NO_ID)).alias("id"), "row_key", "text")
     pieces = map_arrow(order.where(F.octet_length("text") >= length), _cut_fragments(length), PIECE, slice_rows=1024)
-    sorted_pieces = pieces.repartition("seed").sortWithinPartitions("seed")
-    found = sorted_pieces.mapInArrow(_spans(length), "row_key long, start int, end int")
+    found = _lost_spans(stored(pieces, "pieces"), length, sort_bytes)
     found = stored(found.distinct(), "spans").groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     kind = docs.schema[id_col].dataType.simpleString()
     joined = keyed.join(found, "row_key", "left").select("id", "row_key", "text", "spans")

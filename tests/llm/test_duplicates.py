@@ -10,7 +10,7 @@ import pytest
 from funnelkit.llm.components import connected_components
 from funnelkit.llm.fingerprints import compare_with_next, edit
 from funnelkit.llm.near_duplicates import drop_near_duplicates, near_duplicates, parity_bits
-from funnelkit.llm.repeated_passages import remove_repeats
+from funnelkit.llm.repeated_passages import SORT_BYTES, remove_repeats
 from funnelkit.llm.shingles import shingle_sets
 from funnelkit.llm.suffix_sort import suffix_array
 
@@ -80,7 +80,8 @@ def test_suffix_array_is_sorted(letters):
         assert suffix_array(symbols) == sorted(range(size + 1), key=lambda i: symbols[i:].tolist())
 
 
-def test_repeats_match_a_scan_of_all_strings(spark):
+@pytest.mark.parametrize("sort_bytes", [SORT_BYTES, 100])
+def test_repeats_match_a_scan_of_all_strings(spark, sort_bytes):
     rng = random.Random(3)
     passages = ["".join(rng.choice("abcdé ") for _ in range(90)) for _ in range(6)]
     rows = [(i, "".join(rng.choice("xyz") * rng.randint(0, 9) + rng.choice(passages)[rng.randint(0, 30) :] for _ in range(5)), "x") for i in range(30)]
@@ -92,7 +93,7 @@ def test_repeats_match_a_scan_of_all_strings(spark):
         gone = {i + j for i, s in enumerate(own) if s in seen for j in range(50)}
         seen.update(own)
         expected[doc] = (len(raw), len(gone), sum(i - 1 not in gone for i in gone), bytes(b for i, b in enumerate(raw) if i not in gone))
-    found = remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    found = remove_repeats(spark.createDataFrame(rows, SCHEMA), sort_bytes=sort_bytes).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
