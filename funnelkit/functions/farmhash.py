@@ -113,11 +113,18 @@ def _len_over64(b: np.ndarray, n: int) -> np.ndarray:
 
 def fingerprints64(texts: list[bytes]) -> np.ndarray:
     """Signed 64-bit FarmHash fingerprints of byte strings."""
+    return prefixed_fingerprints(b"", texts)
+
+
+def prefixed_fingerprints(prefix: bytes, texts: list[bytes]) -> np.ndarray:
+    """Fingerprints of ``prefix + text`` for byte strings."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     out = np.zeros(len(texts), np.uint64)
-    for n in np.unique(sizes).tolist():
-        rows = np.flatnonzero(sizes == n)
-        b = np.frombuffer(b"".join([texts[i] for i in rows]), np.uint8).reshape(len(rows), n)
+    for size in np.unique(sizes).tolist():
+        rows, n = np.flatnonzero(sizes == size), size + len(prefix)
+        b = np.empty((len(rows), n), np.uint8)
+        b[:, : len(prefix)] = np.frombuffer(prefix, np.uint8)
+        b[:, len(prefix) :] = np.frombuffer(b"".join([texts[i] for i in rows]), np.uint8).reshape(len(rows), size)
         out[rows] = (_len0to16 if n <= 16 else _len17to32 if n <= 32 else _len33to64 if n <= 64 else _len_over64)(b, n)
     return out.view(np.int64)
 

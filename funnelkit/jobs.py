@@ -3,15 +3,32 @@
 The folder holds ``web_events.parquet`` (daily export), ``intraday_events.parquet``
 (intraday export) and ``event_export_lines.parquet`` (CSV export lines); a
 table may also be a folder of Parquet files.  Jobs that store a layer write it
-to the warehouse folder (``funnelkit.warehouse``, else a new run folder under
-``spark.checkpoint.dir``) and return the stored table.
+to the warehouse folder (``funnelkit.warehouse``, else a folder under
+``spark.checkpoint.dir`` that belongs to the input) and return the stored table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.operators import commerce, distributions, experiment, funnel, profile, quality, sessions, traffic
+from funnelkit.operators import (
+    acquisition,
+    carts,
+    clustered,
+    commerce,
+    distributions,
+    eligibility,
+    experiment,
+    funnel,
+    orders,
+    pages,
+    profile,
+    quality,
+    retention,
+    revenue_test,
+    sessions,
+    traffic,
+)
 from funnelkit.operators.assignment import assign_groups, distinct_users
 from funnelkit.operators.staging import param_lookup_audit as audit_params
 from funnelkit.operators.staging import stage_events as flatten_stage
@@ -296,6 +313,92 @@ def revenue_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.revenue_density(distributions.purchasing_sessions(staged(spark, data_dir)))
 
 
+def experiment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session-level A/A comparison inside each session country."""
+    return experiment.experiment_by_country(staged(spark, data_dir))
+
+
+def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.funnel_flags(staged(spark, data_dir))
+
+
+def clustered_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session conversion per arm with an error that allows for several sessions per user."""
+    return clustered.clustered_experiment(_flags(spark, data_dir))
+
+
+def repeated_aa_tests(spark: SparkSession, data_dir: str, splits: int = 200) -> DataFrame:
+    """The A/A test over many splits of the users; the share of false differences per level is stored beside it."""
+    wh = Warehouse.for_input(spark, data_dir)
+    tests = wh.write(clustered.repeated_aa_tests(_flags(spark, data_dir), splits).coalesce(1), "marts", "repeated_aa_tests")
+    wh.write(clustered.false_positive_shares(tests).coalesce(1), "marts", "false_positive_shares")
+    return tests
+
+
+def revenue_distribution_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether revenue per purchasing session is distributed alike in both arms."""
+    return revenue_test.revenue_distribution_test(distributions.purchasing_sessions(staged(spark, data_dir)))
+
+
+def experiment_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which sessions an experiment may use, and the A/A readout over these alone."""
+    wh = Warehouse.for_input(spark, data_dir)
+    events, notices = staged(spark, data_dir), spark.read.parquet(table_path(data_dir, "traffic_notices"))
+    eligible = wh.write(eligibility.session_eligibility(events, notices), "intermediate", "session_eligibility")
+    readout = experiment.experiment_results(
+        experiment.pivot_groups(experiment.group_stats(eligibility.eligible_sessions(funnel.enrich_sessions(events), eligible)))
+    )
+    wh.write(readout, "marts", "eligible_experiment_mart")
+    return eligible
+
+
+# ---- acquisition, orders, pages ---------------------------------------------
+
+
+def session_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the source, medium and campaign that brought each session."""
+    wh = Warehouse.for_input(spark, data_dir)
+    return wh.write(acquisition.session_acquisition(raw_events(spark, data_dir)), "intermediate", "session_acquisition")
+
+
+def build_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one row per order, and apart from them the purchase hits that identify none."""
+    wh = Warehouse.for_input(spark, data_dir)
+    raw = raw_events(spark, data_dir)
+    wh.write(orders.unidentified_purchases(raw), "intermediate", "unidentified_purchases")
+    return wh.write(orders.build_orders(raw), "intermediate", "orders")
+
+
+def attribute_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each order with the last non-direct session of its user up to the purchase."""
+    wh = Warehouse.for_input(spark, data_dir)
+    raw = raw_events(spark, data_dir)
+    credited = orders.attribute_orders(orders.build_orders(raw), acquisition.session_sources(raw))
+    return wh.write(credited, "marts", "attributed_orders")
+
+
+def page_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, how many sessions enter and leave there, and leave without having viewed a product."""
+    wh = Warehouse.for_input(spark, data_dir)
+    return pages.page_exits(wh.write(pages.session_pages(staged(spark, data_dir)), "intermediate", "session_pages"))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the week they were first seen in, and how many return in each later week."""
+    return retention.weekly_retention(_sessions(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that users put in the cart and have not bought since."""
+    return carts.abandoned_carts(raw_events(spark, data_dir))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same order, with their lift over chance."""
+    wh = Warehouse.for_input(spark, data_dir)
+    return carts.bought_together(wh.write(carts.order_products(raw_events(spark, data_dir)), "intermediate", "order_products"))
+
+
 # ---- commerce -------------------------------------------------------------
 
 

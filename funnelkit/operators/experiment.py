@@ -225,6 +225,11 @@ def experiment_by_device(events: DataFrame, hash: str = "farmhash64") -> DataFra
     return _segment_comparison(enrich_sessions(events, hash), ["device_category"])
 
 
+def experiment_by_country(events: DataFrame, hash: str = "farmhash64") -> DataFrame:
+    """Session-level A/A comparison within each session country (unrounded); unknown users are left out."""
+    return _segment_comparison(enrich_sessions(events, hash).where(_known_session()), ["country"])
+
+
 def experiment_by_source_medium(events: DataFrame, hash: str = "farmhash64") -> DataFrame:
     """Session-level A/A comparison within each acquisition source and medium pair (unrounded).
 
