@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm.byte_bpe import decode_ids, encode_texts
+from funnelkit.llm.conversation_trie import branch_off, build_trie, numbered_turns
 from funnelkit.llm.decontamination import find_contamination
-from funnelkit.llm.documents import id_fold, read_table
+from funnelkit.llm.documents import id_fold, read_table, stored
 from funnelkit.llm.fingerprints import compare_with_next
 from funnelkit.llm.language_id import fit_languages, identify_languages
 from funnelkit.llm.near_duplicates import near_duplicates
@@ -100,3 +101,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once passages of 50 bytes that an earlier document has are removed."""
     kept = remove_repeats(read_table(spark, data_dir, "documents"), length=50)
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix trie of conversations that branch off from the first one of every twenty."""
+    return build_trie(branch_off(stored(numbered_turns(read_table(spark, data_dir, "conversations")), "turns")))
