@@ -136,7 +136,7 @@ def build_trie(turns: DataFrame, piece_nodes: int = PIECE_NODES) -> DataFrame:
         ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"),
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
-    summed = subtree_sums(forest, paths.select("member", "node", "parent"), ["n_leaves", "saved_tokens"], piece_nodes)
+    summed = subtree_sums(stored(forest, "forest"), paths.select("member", "node", "parent"), ["n_leaves", "saved_tokens"], piece_nodes)
     return summed.select(
         "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
     )

@@ -17,10 +17,12 @@ from funnelkit.llm.documents import id_fold, read_table, stored
 from funnelkit.llm.fingerprints import compare_with_next
 from funnelkit.llm.language_id import fit_languages, identify_languages
 from funnelkit.llm.near_duplicates import near_duplicates
+from funnelkit.llm.permutation_index import search_vectors
 from funnelkit.llm.quality_score import fit_quality, score_quality
 from funnelkit.llm.repeated_passages import remove_repeats
 from funnelkit.llm.secrets import find_secrets, span_digests
 from funnelkit.llm.sharding import assign_shards
+from funnelkit.llm.source_divergence import source_divergence
 from funnelkit.llm.token_counts import count_tokens
 
 
@@ -106,3 +108,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prefix trie of conversations that branch off from the first one of every twenty."""
     return build_trie(branch_off(stored(numbered_turns(read_table(spark, data_dir, "conversations")), "turns")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return search_vectors(read_table(spark, data_dir, "embeddings"), every=100, k=10)
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms each one stands out."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
