@@ -7,28 +7,59 @@ order of additions.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.llm.documents import stored
+from funnelkit.llm.documents import map_arrow, stored
+from funnelkit.llm.shingles import text_blocks
 
-#: Runs of letters A-Z in either case and of characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Bytes that terms are made of: letters A-Z in either case, and all bytes of characters beyond ASCII.
+TERM_BYTES = np.arange(256) >= 0x80
+TERM_BYTES[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 LARGEST = 2**31 - 1
 
 
+def split_terms(texts: pa.Array) -> pa.ListArray:
+    """The terms of each text in order, with A-Z in lower case; whole blocks of texts are split at once."""
+    lists = [pa.array([], pa.list_(pa.string()))]
+    for _, _, data, at in text_blocks(texts):
+        inside = TERM_BYTES[data]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        first = at[:-1][at[:-1] < len(data)]
+        begins[first] = inside[first]
+        starts = np.flatnonzero(begins)
+        letters = data[inside]
+        letters = np.where((letters >= ord("A")) & (letters <= ord("Z")), letters + 32, letters).astype(np.uint8)
+        # Terms lie one after another once everything between them is gone.
+        ends = np.append((np.cumsum(inside) - inside)[starts], len(letters)).astype(np.int32)
+        terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(letters))
+        lists.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, at), pa.int32()), terms))
+    return pa.concat_arrays(lists)
+
+
 def term_lists(docs: DataFrame) -> DataFrame:
     """``(lang, source, terms)`` of each document; NULLs read as ''.
 
-    Only A-Z are lower-cased.  Each term carries its document's language, so one
-    vectorizer serves all languages and keeps their vocabularies apart.
+    Each term carries its document's language, so one vectorizer serves all
+    languages and keeps their vocabularies apart.
     """
-    text, lang, source = (F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source"))
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    found = F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))
-    terms = F.transform(found, lambda t: F.concat(t, F.lit(" "), F.col("lang")))
-    return docs.select(text, lang, source).select("lang", "source", terms.alias("terms"))
+
+    def make():
+        def split(langs, sources, texts):
+            found = split_terms(texts)
+            of_text = langs.take(pa.array(np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())))
+            named = pc.binary_join_element_wise(found.flatten(), of_text.cast(pa.string()), " ")
+            return {"lang": langs, "source": sources, "terms": pa.ListArray.from_arrays(found.offsets, named)}
+
+        return split
+
+    columns = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]
+    return map_arrow(docs.select(*columns), make, "lang string, source string, terms array<string>")
 
 
 def fit_vocabulary(lists: DataFrame, min_docs: int) -> CountVectorizerModel:
