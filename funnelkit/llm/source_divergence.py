@@ -43,23 +43,22 @@ def split_terms(texts: pa.Array) -> pa.ListArray:
 
 
 def term_lists(docs: DataFrame) -> DataFrame:
-    """``(lang, source, terms)`` of each document; NULLs read as ''.
+    """``(group, terms)`` of each document in ``docs (group, lang, text)``.
 
     Each term carries its document's language, so one vectorizer serves all
     languages and keeps their vocabularies apart.
     """
 
     def make():
-        def split(langs, sources, texts):
+        def split(groups, langs, texts):
             found = split_terms(texts)
             of_text = langs.take(pa.array(np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())))
             named = pc.binary_join_element_wise(found.flatten(), of_text.cast(pa.string()), " ")
-            return {"lang": langs, "source": sources, "terms": pa.ListArray.from_arrays(found.offsets, named)}
+            return {"group": groups, "terms": pa.ListArray.from_arrays(found.offsets, named)}
 
         return split
 
-    columns = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    return map_arrow(docs.select(*columns), make, "lang string, source string, terms array<string>")
+    return map_arrow(docs.select("group", "lang", "text"), make, "group long, terms array<string>")
 
 
 def fit_vocabulary(lists: DataFrame, min_docs: int) -> CountVectorizerModel:
@@ -88,69 +87,70 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> Dat
     Part ``pair`` gives for each other source of the language the summed
     difference of the shares of all kept terms.  Part ``term`` gives the ``top``
     terms that a source uses more than its language does.  Both are ranked by
-    value, then item.  Sources without terms take part in pairs; a language
-    without kept terms has pairs of value 0.
+    value, then item.  A NULL text, language or source reads as ''.  Sources
+    without terms take part in pairs; a language without kept terms has pairs of
+    value 0.
     """
-    lists = term_lists(docs)
+    texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    names = stored(texts.select("lang", "source").distinct().withColumn("group", F.monotonically_increasing_id()), "sources")
+    lists = term_lists(texts.join(names, ["lang", "source"]))
     model = fit_vocabulary(lists, min_docs)
-    entries = model.transform(lists).select("lang", "source", F.unwrap_udt("counts").alias("counts"))
-    entries = entries.select("lang", "source", F.inline(F.arrays_zip(F.col("counts.indices").alias("at"), F.col("counts.values").alias("n"))))
-    counts = stored(entries.groupBy("lang", "source", "at").agg(F.sum("n").cast("long").alias("n")), "term-counts")
+    vectors = model.transform(lists).select("group", F.unwrap_udt("counts").alias("counts"))
+    entries = vectors.select("group", F.inline(F.arrays_zip(F.col("counts.indices").alias("at"), F.col("counts.values").alias("n"))))
+    counts = stored(entries.groupBy("group", "at").agg(F.sum("n").cast("long").alias("n")), "term-counts")
     words = stored(vocabulary(lists, model), "vocabulary")
 
     kept = words.groupBy("lang").agg(F.count("*").alias("terms"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
-    groups = groups.join(totals, ["lang", "source"], "left").join(kept, "lang", "left").fillna(0, ["total", "terms"])
+    totals = counts.groupBy("group").agg(F.sum("n").alias("total"))
+    groups = names.join(totals, "group", "left").join(kept, "lang", "left").fillna(0, ["total", "terms"])
     # What a term that the source doesn't use gets; without kept terms nothing is compared.
     unused = F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.greatest("terms", F.lit(1)))).otherwise(0)
-    groups = stored(groups.withColumn("unused", unused), "sources")
-    shares = stored(counts.join(groups, ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("terms"))), "shares")
+    groups = stored(groups.withColumn("unused", unused), "source-totals")
+    sizes = groups.select("group", "total", "terms", "unused")
+    shares = stored(counts.join(sizes, "group").withColumn("share", _share(F.col("n"), F.col("total"), F.col("terms"))), "shares")
 
-    return _ranked(_pairs(shares, groups), "pair").unionByName(_ranked(_terms(shares, words), "term", top))
+    terms = _ranked(_terms(shares, words), "term").where(F.col("rank") <= top)
+    found = _ranked(_pairs(shares, groups), "pair").unionByName(terms)
+    return found.join(names, "group").select("lang", "source", "part", "item", "value", "rank")
 
 
 def _terms(shares: DataFrame, words: DataFrame) -> DataFrame:
-    """Terms whose share is larger in a source than in its language."""
-    by_term = shares.groupBy("lang", "at").agg(F.sum("n").alias("lang_n"))
-    by_lang = by_term.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"))
-    common = by_term.join(by_lang, "lang").join(words.select("at", "term"), "at")
-    both = shares.join(common.drop("lang"), "at")
+    """Terms whose share is larger in a source than in its language: ``(group, item, value)``."""
+    by_term = shares.groupBy("at").agg(F.sum("n").alias("lang_n")).join(words, "at")
+    common = by_term.join(by_term.groupBy("lang").agg(F.sum("lang_n").alias("lang_total")), "lang")
     more = F.col("share") - _share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
-    return both.select("lang", "source", F.col("term").alias("item"), more.alias("value")).where("value > 0")
+    return shares.join(common, "at").select("group", F.col("term").alias("item"), more.alias("value")).where("value > 0")
 
 
 def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
-    """Summed difference of every two sources of a language, from the terms that either uses.
+    """Summed difference of every two sources of a language, from the terms that either uses: ``(group, item, value)``.
 
     Each source's terms are first compared with what the other gives unused
     ones, equal shares together.  Terms that both use are then corrected, and
     those that neither uses are added at once.
     """
-    key = ["lang", "source", "item"]
-    other = groups.select("lang", F.col("source").alias("item"), F.col("unused").alias("other_unused"))
-    pairs = groups.join(other, "lang").where("source <> item")
-    levels = shares.groupBy("lang", "source", "share").agg(F.count("*").alias("k"))
-    alone = levels.join(other, "lang").where("source <> item").groupBy("lang", "source", "item").agg(
-        F.sum(F.col("k") * F.abs(F.col("share") - F.col("other_unused"))).alias("apart"), F.sum("k").alias("used")
-    )
-    used = shares.select("at", "lang", "source", "share", "unused")
-    match = used.select("at", F.col("source").alias("item"), F.col("share").alias("other_share"), F.col("unused").alias("other_unused"))
+    key = ["group", "other"]
+    other = groups.select("lang", F.col("group").alias("other"), F.col("source").alias("item"), F.col("unused").alias("other_unused"))
+    pairs = groups.select("lang", "group", "terms", "unused").join(other, "lang").where("group <> other")
+    levels = shares.groupBy("group", "share").agg(F.count("*").alias("k"))
+    against = pairs.select(*key, "other_unused").join(levels, "group")
+    apart = F.sum(F.col("k") * F.abs(F.col("share") - F.col("other_unused")))
+    alone = stored(against.groupBy(*key).agg(apart.alias("apart"), F.sum("k").alias("used")), "apart")
+    back = alone.select(F.col("other").alias("group"), F.col("group").alias("other"), F.col("apart").alias("other_apart"), F.col("used").alias("other_used"))
+
+    used = shares.select("at", "group", "share", "unused")
+    match = used.select("at", F.col("group").alias("other"), F.col("share").alias("other_share"), F.col("unused").alias("other_unused"))
     fix = F.abs(F.col("share") - F.col("other_share")) - F.abs(F.col("share") - F.col("other_unused")) - F.abs(F.col("other_share") - F.col("unused"))
-    shared = used.join(match, "at").where("source < item").groupBy("lang", "source", "item").agg(F.sum(fix).alias("fix"), F.count("*").alias("shared"))
+    both = used.join(match, "at").where("group < other").groupBy(*key).agg(F.sum(fix).alias("fix"), F.count("*").alias("shared"))
+    turned = F.inline(F.array(F.struct("group", "other"), F.struct(F.col("other").alias("group"), F.col("group").alias("other"))))
+    both = both.select(turned, "fix", "shared")
 
-    def swapped(df: DataFrame, **names: str) -> DataFrame:
-        rest = [F.col(c).alias(names.get(c, c)) for c in df.columns if c not in key]
-        return df.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), *rest)
-
-    shared = shared.unionByName(swapped(shared))
-    full = pairs.join(alone, key, "left").join(swapped(alone, apart="other_apart", used="other_used"), key, "left").join(shared, key, "left").fillna(0)
+    full = pairs.join(alone, key, "left").join(back, key, "left").join(both, key, "left").fillna(0)
     neither = F.col("terms") - F.col("used") - F.col("other_used") + F.col("shared")
     value = F.col("apart") + F.col("other_apart") + F.col("fix") + neither * F.abs(F.col("unused") - F.col("other_unused"))
-    return full.select(*key, value.alias("value"))
+    return full.select("group", "item", value.alias("value"))
 
 
-def _ranked(rows: DataFrame, part: str, top: int | None = None) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    ranked = rows.select("lang", "source", F.lit(part).alias("part"), "item", F.col("value").cast("long").alias("value"), rank.alias("rank"))
-    return ranked if top is None else ranked.where(F.col("rank") <= top)
+def _ranked(rows: DataFrame, part: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("value"), "item"))
+    return rows.select("group", F.lit(part).alias("part"), "item", F.col("value").cast("long").alias("value"), rank.alias("rank"))
