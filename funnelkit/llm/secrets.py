@@ -9,7 +9,7 @@ and looks live is also reported where it stands alone in a text (kind
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.llm.documents import stored
@@ -29,23 +29,56 @@ WIDESPREAD_OWNERS = 3
 MASK = "<secret>"
 
 
-def _found(text: Column, kind: int) -> Column:
-    """Matches of one kind, leftmost first: an array of ``(start, kind, end, value)`` in code points."""
-    _, pattern, least = KINDS[kind]
+SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+
+
+def _matches(text: Column, kind: int) -> Column:
+    """Matches of one kind in order: an array of ``(kind, n, gap, length, value)``, ``gap`` being the characters before it."""
+    _, pattern, _ = KINDS[kind]
     # Each match takes the text before it along, so lengths add up to places.
     whole = rf"(?s)(.*?)(?:({pattern})|\z)"
     pieces = F.arrays_zip(*[F.regexp_extract_all(text, F.lit(whole), F.lit(i)).alias(n) for i, n in ((1, "gap"), (2, "match"), (3, "value"))])
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.char_length(piece["gap"])
-        end = start + F.char_length(piece["match"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+    def sized(piece: Column, n: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            n.alias("n"),
+            F.char_length(piece["gap"]).alias("gap"),
+            F.char_length(piece["match"]).alias("length"),
+            piece["value"].alias("value"),
+        )
 
-    nothing = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda s: s["spans"])
-    spans = F.filter(spans, lambda s: F.char_length(s["value"]) >= least)
-    return F.when(text.rlike(pattern), spans).otherwise(nothing)
+    nothing = F.array().cast("array<struct<kind:int,n:int,gap:int,length:int,value:string>>")
+    return F.when(text.rlike(pattern), F.transform(pieces, sized)).otherwise(nothing)
+
+
+def _spans(matches: DataFrame) -> DataFrame:
+    """Place the matches of every row and drop those that are too short.
+
+    A match of the last kind also gives the part after its last ``=``.  What
+    touches a credential of another kind is none of its own.
+    """
+    upto = Window.partitionBy("row", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.col("length")).over(upto).cast("int")
+    placed = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
+
+    plain = F.regexp_replace("value", r"\.+\z", "")
+    part = F.regexp_extract(plain, r"=([^=]+=*)\z", 1)
+    stop = F.col("start") + F.char_length(plain)
+    whole = F.struct("start", "end", "value")
+    parts = F.array(
+        F.struct(F.col("start"), stop.alias("end"), plain.alias("value")), F.struct((stop - F.char_length(part)).alias("start"), stop.alias("end"), part.alias("value"))
+    )
+    cut = placed.select("row", "repository", "owner", "kind", F.inline(F.when(F.col("kind") == 3, parts).otherwise(F.array(whole))))
+    least = F.get(F.array(*[F.lit(n) for _, _, n in KINDS]), F.col("kind"))
+    found = cut.where(F.char_length("value") >= least)
+
+    base = F.col("kind") < 3
+    row, upto = Window.partitionBy("row"), (Window.unboundedPreceding, 0)
+    before = F.max(F.when(base, F.col("end"))).over(row.orderBy("start", "kind").rowsBetween(*upto))
+    after = F.min(F.when(base, F.col("start"))).over(row.orderBy(F.desc("start"), F.desc("kind")).rowsBetween(*upto))
+    touched = F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
+    return found.withColumn("touched", touched).where(base | ~F.col("touched")).drop("touched")
 
 
 def _listed(spans: Column) -> Column:
@@ -61,36 +94,39 @@ def find_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
     ``base_spans`` those of the first three kinds; ``live_spans`` those whose
     value is found with fewer than three owners and repositories.  A NULL text counts as
     empty and has no spans.  NULL owners count as one owner.  All other columns
-    are kept.
+    are kept; own columns with these three names are replaced.
+
+    Every credential is a row of its own until the end, so a text may hold any number.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    carried = [c for c in docs.columns if c not in ("spans", "base_spans", "live_spans")]
     # The row number is fixed by writing the table; nothing but ids and spans is joined by it.
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    numbered = stored(
-        numbered.withColumn("base_spans", F.array_sort(F.concat(*[_found(text, k) for k in range(3)]))).withColumn("_alone", _found(text, 3)),
-        "secrets",
+    owners = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (repository_col, owner_col)]
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.struct(*carried).alias("doc"),
+        F.struct(owners[0].alias("repository"), owners[1].alias("owner")).alias("origin"),
+        F.concat(*[_matches(text, k) for k in range(len(KINDS))]).alias("matches"),
     )
-    each = numbered.where("size(base_spans) + size(_alone) > 0").select(
-        "_row",
-        "base_spans",
-        F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
-        F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
-        F.explode(F.concat("base_spans", "_alone")).alias("span"),
-    ).withColumn("value", F.sha2("span.value", 256))
-    places = each.select("value", "repository", "owner", (F.col("span.kind") == 0).alias("assigned"))
-    places = places.groupBy("value", "repository", "owner").agg(F.max("assigned").alias("assigned"))
-    counts = places.groupBy("value").agg(
+    numbered = stored(numbered, "secrets")
+    each = stored(_spans(numbered.select("row", "origin.*", F.inline("matches"))), "spans")
+
+    keyed = each.withColumn("key", F.sha2(F.regexp_replace("value", r"\.+\z", ""), 256))
+    places = keyed.groupBy("key", "repository", "owner").agg(F.max(F.col("kind") == 0).alias("assigned"))
+    counts = places.groupBy("key").agg(
         F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"), F.max("assigned").alias("assigned")
     )
-    live = counts.where((F.col("owners") < WIDESPREAD_OWNERS) & (F.col("repositories") < WIDESPREAD_OWNERS)).select("value", "assigned")
-    span = F.col("span")
-    apart = ~F.exists("base_spans", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    kept = each.join(live, "value").where((F.col("span.kind") < 3) | (F.col("assigned") & apart))
-    by_row = kept.groupBy("_row").agg(F.array_sort(F.collect_list("span")).alias("live_spans"))
-    out = numbered.drop("_alone").join(by_row, "_row", "left").drop("_row")
-    out = out.withColumn("live_spans", F.coalesce("live_spans", F.filter("base_spans", lambda s: F.lit(False))))
-    reused = F.filter("live_spans", lambda s: s["kind"] == 3)
-    return out.withColumn("spans", F.array_sort(F.concat("base_spans", reused)))
+    live = counts.where((F.col("owners") < WIDESPREAD_OWNERS) & (F.col("repositories") < WIDESPREAD_OWNERS)).select("key", "assigned")
+    judged = keyed.join(live, "key", "left").where((F.col("kind") < 3) | F.col("assigned"))
+    span = F.struct("start", "kind", "end", "value")
+    by_row = judged.groupBy("row").agg(
+        F.array_sort(F.collect_list(span)).alias("spans"),
+        F.array_sort(F.collect_list(F.when(F.col("kind") < 3, span))).alias("base_spans"),
+        F.array_sort(F.collect_list(F.when(F.col("assigned").isNotNull(), span))).alias("live_spans"),
+    )
+    nothing = F.array().cast(SPANS)
+    found = numbered.select("row", "doc").join(by_row, "row", "left")
+    return found.select("doc.*", *[F.coalesce(c, nothing).alias(c) for c in ("spans", "base_spans", "live_spans")])
 
 
 def span_digests(found: DataFrame, id_col: str = "doc_id") -> DataFrame:

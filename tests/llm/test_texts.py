@@ -1,7 +1,9 @@
 """Tokens, secrets, benchmark texts, shards, languages and quality on small made-up texts."""
 
 import os
+import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -75,6 +77,44 @@ def test_secret_spans(spark):
     assert texts[4].endswith("example-value-1") and texts[7] is None
 
 
+def plain_scan(text: str) -> list[str]:
+    """The three base kinds by plain searches."""
+    patterns = [
+        ("assign", r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 6),
+        ("access", r"(AKIA[A-Z0-9]+)", 20),
+        ("hex", r"([0-9a-f]+)", 24),
+    ]
+    found = [(m.start(), k, m.end()) for k, (_, p, least) in enumerate(patterns) for m in re.finditer(p, text) if len(m[1]) >= least]
+    return [f"{patterns[k][0]}:{a}:{b}" for a, k, b in sorted(found)]
+
+
+def test_base_spans_match_plain_searches(spark):
+    rng = random.Random(8)
+    # Made-up credentials and pieces that nearly are some.
+    parts = ["password", "Token", "api_key", "secret: ", "=", ": ", "'", '"', " ", "é", "\n", "AKIA" + "Z9" * 8, "AKIA12", "0af3" * 6, "0af3", "x.y-z", "..", "hunter2hunter2hunter2"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, "a", "own", 1) for i, t in enumerate(texts)], "doc_id int, text string, source string, row string, matches int")
+    found = find_secrets(docs)
+    assert found.columns == [*docs.columns, "spans", "base_spans", "live_spans"]
+    for r in span_digests(found).collect():
+        expected = plain_scan(texts[r.doc_id])
+        assert r.base_sha256 == sha256(",".join(expected).encode()).hexdigest(), texts[r.doc_id]
+        assert [s for s in r.spans.split(",") if s and not s.startswith("reused")] == expected
+
+
+def test_a_text_may_hold_very_many_hashes(spark):
+    # A made-up list of checksums.
+    text = "\n".join(f"{i:032x}" for i in range(20_000))
+    (row,) = span_digests(find_secrets(spark.createDataFrame([(1, text, "a")], "doc_id int, text string, source string"))).collect()
+    assert (row.n_hex, row.n_assign) == (20_000, 0)
+
+
+def test_live_values_are_found_within_longer_runs(spark):
+    rows = [(1, "token=Zq9-made-up-value-77.", "a"), (2, "So it is Zq9-made-up-value-77.", "b"), (3, "AUTH=Zq9-made-up-value-77 ok", "b"), (4, "AUTH=Zq9-made-up-value-78", "b")]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id int, text string, source string"))
+    assert {r.doc_id: r.text for r in mask_live(found).collect()} == {1: "<secret>", 2: "So it is <secret>.", 3: "AUTH=<secret> ok", 4: rows[3][1]}
+
+
 def test_changed_questions_are_found(spark):
     question = "If {} buys {} apples for 7 dollars and {} sells {} of them later today how much is left over there."
     docs = [
