@@ -94,10 +94,12 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     after = heads.select(F.col("part").alias("next_part"), F.col("text").alias("next_text"))
     pairs = lasts.join(after, "next_part").select("id", "text", "next_text")
     joined = map_arrow(pairs, _compare_pairs, f"id {kind}, {RESULT}")
-    return rows.where("edge is null").select(*joined.columns).unionByName(joined)
+    found = rows.where("edge is null").select(*joined.columns).unionByName(joined)
+    # Digests are stored as bytes, which take half the space.
+    return found.withColumns({c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")})
 
 
-RESULT = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+RESULT = "n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _schema(kind: str) -> str:
@@ -119,9 +121,9 @@ def _compared(texts: list[str], following: list[str]) -> dict[str, list]:
     )
     return {
         "n_chars": [len(t) for t in texts],
-        "edited_sha256": [sha256(t.encode()).hexdigest() for t in edited],
-        "fingerprint": [p.hex() for p in own],
-        "edited_fingerprint": [p.hex() for p in other],
+        "edited_sha256": [sha256(t.encode()).digest() for t in edited],
+        "fingerprint": own,
+        "edited_fingerprint": other,
         "near_edited": [likeness(a, b) for a, b in zip(own, other)],
         "near_next": [likeness(a, b) for a, b in zip(own, after)],
     }
