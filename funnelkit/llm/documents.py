@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from funnelkit.sources.tables import materialize_table, shared_dir
 
 SLICE_ROWS = 256
+#: Bytes of one Arrow batch between Spark and its Python workers; Spark's own limit suits short rows.
+BATCH_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,8 +39,11 @@ def map_arrow(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: st
     ``make()`` is called once per task and returns the function; it gets one
     Arrow array per column of ``df`` and returns one array or list per
     column of ``schema``.  Slices keep the Python worker's memory bounded
-    whatever batch size Spark sends.
+    whatever batch size Spark sends.  Unless the application sets another limit,
+    the session's batches are bounded by ``BATCH_BYTES`` from then on.
     """
+    if df.sparkSession.sparkContext.getConf().get(_BATCH_SETTING) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     arrow = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=False)
 
     def column(values, kind: pa.DataType) -> pa.Array:
