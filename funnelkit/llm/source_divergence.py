@@ -117,9 +117,10 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> Dat
 def _terms(shares: DataFrame, words: DataFrame) -> DataFrame:
     """Terms whose share is larger in a source than in its language: ``(group, item, value)``."""
     by_term = shares.groupBy("at").agg(F.sum("n").alias("lang_n")).join(words, "at")
-    common = by_term.join(by_term.groupBy("lang").agg(F.sum("lang_n").alias("lang_total")), "lang")
-    more = F.col("share") - _share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
-    return shares.join(common, "at").select("group", F.col("term").alias("item"), more.alias("value")).where("value > 0")
+    common = by_term.join(by_term.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("lang_terms")), "lang")
+    common = common.select("at", F.col("term").alias("item"), _share(F.col("lang_n"), F.col("lang_total"), F.col("lang_terms")).alias("lang_share"))
+    more = F.col("share") - F.col("lang_share")
+    return shares.join(common, "at").select("group", "item", more.alias("value")).where("value > 0")
 
 
 def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
