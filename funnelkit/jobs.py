@@ -345,9 +345,7 @@ def experiment_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_input(spark, data_dir)
     events, notices = staged(spark, data_dir), spark.read.parquet(table_path(data_dir, "traffic_notices"))
     eligible = wh.write(eligibility.session_eligibility(events, notices), "intermediate", "session_eligibility")
-    readout = experiment.experiment_results(
-        experiment.pivot_groups(experiment.group_stats(eligibility.eligible_sessions(funnel.enrich_sessions(events), eligible)))
-    )
+    readout = experiment.mart_of_sessions(eligibility.eligible_sessions(funnel.enrich_sessions(events), eligible))
     wh.write(readout, "marts", "eligible_experiment_mart")
     return eligible
 
@@ -491,13 +489,14 @@ def restage_shard_range(spark: SparkSession, data_dir: str, start: str | None =
 
 
 def merge_intraday_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert daily and intraday shards into the date-partitioned staged table."""
-    from funnelkit.plans.shards import StagedTable, merge_intraday_shards as merge
+    """Upsert daily and intraday shards into the date-partitioned staged table; unchanged dates are not written again."""
+    from funnelkit.plans.shards import StagedTable, input_versions, merge_intraday_shards as merge
 
     wh = Warehouse.for_input(spark, data_dir)
     table = StagedTable(spark, wh.path("staging", "merged_events"))
     intraday = scan_event_shards(spark, table_path(data_dir, "intraday_events"))
-    return merge(table, raw_events(spark, data_dir), intraday)
+    versions = input_versions(spark, table_path(data_dir, "web_events"), table_path(data_dir, "intraday_events"))
+    return merge(table, raw_events(spark, data_dir), intraday, versions)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

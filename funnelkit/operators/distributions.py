@@ -68,13 +68,13 @@ def approx_price_distribution(prices: DataFrame, accuracy: int = 10_000) -> Data
 
 def purchasing_sessions(events: DataFrame, hash: str = "farmhash64") -> DataFrame:
     """Sessions that purchased with positive revenue, with the user's arm (NULL users excluded)."""
-    facts = session_facts(events)
-    return facts.where(
-        (F.col("reached_purchase") == 1)
-        & F.col("revenue_usd").isNotNull()
-        & (F.col("revenue_usd") > 0)
-        & F.col("user_pseudo_id").isNotNull()
-    ).select("user_pseudo_id", "session_id", matched_arm("user_pseudo_id", hash).alias("aa_group"), "revenue_usd")
+    return purchases_of_sessions(session_facts(events).withColumn("aa_group", matched_arm("user_pseudo_id", hash)))
+
+
+def purchases_of_sessions(labelled: DataFrame) -> DataFrame:
+    """:func:`purchasing_sessions` of sessions that have their arm."""
+    bought = (F.col("reached_purchase") == 1) & (F.col("revenue_usd") > 0) & F.col("user_pseudo_id").isNotNull()
+    return labelled.where(bought).select("user_pseudo_id", "session_id", "aa_group", "revenue_usd")
 
 
 def revenue_summary(purchases: DataFrame) -> DataFrame:

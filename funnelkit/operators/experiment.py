@@ -145,12 +145,17 @@ def experiment_results(wide: DataFrame) -> DataFrame:
 
 def build_experiment_mart(events: DataFrame, hash: str = "farmhash64") -> DataFrame:
     """One-row A/A readout from the staged hits (session rollup -> per-arm stats -> one row)."""
-    return experiment_results(pivot_groups(group_stats(enrich_sessions(events, hash))))
+    return mart_of_sessions(enrich_sessions(events, hash))
+
+
+def mart_of_sessions(labelled: DataFrame) -> DataFrame:
+    """The experiment mart computed from sessions with their arm."""
+    return experiment_results(pivot_groups(group_stats(labelled)))
 
 
 def experiment_mart_from_layers(flags: DataFrame, groups: DataFrame) -> DataFrame:
     """The experiment mart from stored flags and an assignment table (left join on user)."""
-    return experiment_results(pivot_groups(group_stats(attach_groups(flags, groups))))
+    return mart_of_sessions(attach_groups(flags, groups))
 
 
 def experiment_group_stats(events: DataFrame, hash: str = "farmhash64") -> DataFrame:

@@ -124,7 +124,12 @@ def build_funnel_mart(events: DataFrame, hash: str = "farmhash64") -> DataFrame:
     Plan: staged hits -> one session rollup (shuffle on the session key) ->
     per-session arm -> segment aggregate (shuffle of partial rows only).
     """
-    return funnel_metrics(funnel_counts(enrich_sessions(events, hash))).select(*MART_COLUMNS)
+    return mart_of_sessions(enrich_sessions(events, hash))
+
+
+def mart_of_sessions(enriched: DataFrame) -> DataFrame:
+    """The funnel mart computed from enriched sessions."""
+    return funnel_metrics(funnel_counts(enriched)).select(*MART_COLUMNS)
 
 
 def funnel_mart_from_layers(flags: DataFrame, groups: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -74,13 +74,14 @@ def build_layers(raw: DataFrame, wh: Warehouse) -> Layers:
     """Store the layers the reports share and return scans of them."""
     staged = wh.write(stage_events(raw), "staging", "staging_events")
     sessions = wh.write(build_sessions(staged), "intermediate", "sessions")
+    enriched = wh.write(funnel.enrich_sessions(staged), "intermediate", "enriched_sessions")
     return Layers(
         raw=raw,
         staged=staged,
         sessions=sessions,
-        mart=wh.write(funnel.build_funnel_mart(staged), "marts", "funnel_mart"),
-        experiment=wh.write(experiment.build_experiment_mart(staged), "marts", "experiment_mart"),
-        purchases=wh.write(distributions.purchasing_sessions(staged), "intermediate", "purchasing_sessions"),
+        mart=wh.write(funnel.mart_of_sessions(enriched), "marts", "funnel_mart"),
+        experiment=wh.write(experiment.mart_of_sessions(enriched), "marts", "experiment_mart"),
+        purchases=wh.write(distributions.purchases_of_sessions(enriched), "intermediate", "purchasing_sessions"),
         daily_aov=wh.write(commerce.daily_aov(raw), "reports", "daily_aov"),
         prices=wh.write(commerce.viewed_item_prices(raw), "intermediate", "viewed_item_prices"),
         pairs=wh.write(traffic.top_source_medium(sessions), "reports", "top_source_medium"),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators.staging import stage_events
 from funnelkit.schemas import STAGED_EVENT_COLUMNS, STAGED_EVENT_DDL
-from funnelkit.sources.events import keep_shard_range
-from funnelkit.sources.tables import _exists
+from funnelkit.sources.events import keep_shard_range, scan_event_shards
+from funnelkit.sources.tables import _exists, materialize_table
 
 COLUMNS = [n for n, _ in STAGED_EVENT_COLUMNS]
 
@@ -109,11 +109,49 @@ def merge_intraday(daily_raw: DataFrame, intraday_raw: DataFrame) -> DataFrame:
     return stage_events(daily_raw).unionByName(stage_events(extra))
 
 
-def merge_intraday_shards(table: StagedTable, daily_raw: DataFrame, intraday_raw: DataFrame) -> DataFrame:
+def merge_intraday_shards(
+    table: StagedTable, daily_raw: DataFrame, intraday_raw: DataFrame, versions: DataFrame | None = None
+) -> DataFrame:
     """Upsert the merged shards into the staged table date by date and return the whole table.
 
+    ``versions`` names the current input of each date (:func:`input_versions`).
+    With it only dates whose input changed since the last merge are written.
+    It is stored after the dates are, so a stopped merge starts them again.
     Dates that neither export holds any more are cleared.
     """
-    table.replace_dates(merge_intraday(daily_raw, intraday_raw))
-    table.keep_dates(daily_raw.select("event_date").unionByName(intraday_raw.select("event_date")))
+    merged, seen = merge_intraday(daily_raw, intraday_raw), f"{table.path}__versions"
+    if versions is None:
+        table.replace_dates(merged)
+        table.keep_dates(daily_raw.select("event_date").unionByName(intraday_raw.select("event_date")))
+        return table.read()
+    # One row per date.
+    now = {r["event_date"]: r["version"] for r in versions.collect()}
+    known = table.exists() and _exists(table.spark, seen)
+    before = {r["event_date"]: r["version"] for r in table.spark.read.parquet(seen).collect()} if known else {}
+    changed = [d for d, version in now.items() if before.get(d) != version]
+    if changed:
+        table.replace_dates(merged.where(F.col("event_date").isin(changed)))
+    if known:
+        table.clear_dates([d for d in before if d not in now])
+    else:
+        table.keep_dates(versions.select("event_date"))
+    if now != before:
+        materialize_table(table.spark.createDataFrame(list(now.items()), "event_date string, version string").coalesce(1), seen)
     return table.read()
+
+
+def input_versions(spark: SparkSession, daily: str, intraday: str) -> DataFrame:
+    """``(event_date, version)`` of each date of the two exports.
+
+    The version is a digest of the files that hold the date, with their sizes and
+    times of change.  A date of the daily export takes its version from there alone.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+
+    def files(path: str, export: str) -> DataFrame:
+        held = scan_event_shards(spark, path).select("event_date", file.alias("file")).distinct()
+        digest = F.concat_ws(":", F.lit(export), F.count("*"), F.sum(F.col("file").cast("decimal(20,0)")))
+        return held.groupBy("event_date").agg(digest.alias("version"))
+
+    finished = files(daily, "daily")
+    return finished.unionByName(files(intraday, "intraday").join(finished, "event_date", "left_anti"))

@@ -36,7 +36,7 @@ def _brute_force(lines):
             v = None if v == "" else v
             if v is not None and name in INTS:
                 try:
-                    v = int(v.strip())
+                    v = int(v)
                 except ValueError:
                     ok = False
             elif v is not None and name == "revenue_usd":
@@ -131,3 +131,20 @@ def test_timestamps_need_a_time_and_an_offset(spark, value):
 def test_one_carriage_return_is_removed(spark):
     lines = spark.createDataFrame([("f", 1, EXPECTED_HEADER + "\r"), ("f", 2, "\r\r"), ("f", 3, "\r"), ("f", 4, "," * 11 + "12.5d" + "," * 8)], "export_file string, line_no long, line string")
     assert {r.line_no: r.reason for r in parse_export_lines(lines).collect()} == {2: "field count 1", 4: "unparsable revenue_usd"}
+
+
+@pytest.mark.parametrize("name, value, parsed", [
+    ("session_id", " 7 ", None),
+    ("session_id", "+7", 7),
+    ("revenue_usd", "1.5\r", None),
+    ("revenue_usd", " 1.5", None),
+    ("revenue_usd", "1.5", 1.5),
+    ("event_timestamp", "2026-02-01T10:00:00+02", dt.datetime(2026, 2, 1, 8)),
+    ("event_timestamp", "2026-02-01T10:00Z", dt.datetime(2026, 2, 1, 10)),
+    ("event_timestamp", "2026-02-01T10:00:00-0330", dt.datetime(2026, 2, 1, 13, 30)),
+])
+def test_forms_of_typed_fields(spark, name, value, parsed):
+    line = ",".join(value if c == name else "" for c in EXPORT_COLUMNS)
+    lines = spark.createDataFrame([("f", 1, EXPECTED_HEADER), ("f", 2, line)], "export_file string, line_no long, line string")
+    (row,) = parse_export_lines(lines).collect()
+    assert (row[name], row.reason) == (parsed, None if parsed is not None else f"unparsable {name}")

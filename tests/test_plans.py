@@ -2,17 +2,20 @@
 
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.operators.staging import stage_events
 from funnelkit.plans.build import run_full_build
 from funnelkit.plans.report import REPORTS, run_eda_report
-from funnelkit.plans.shards import StagedTable, merge_intraday, merge_intraday_shards, restage_shard_range
+from funnelkit.plans.shards import StagedTable, input_versions, merge_intraday, merge_intraday_shards, restage_shard_range
 from funnelkit.sources.events import scan_event_shards
 from funnelkit.sources.tables import Warehouse
 
 from .conftest import assert_same_rows, sf_dir
+from .hits import made_up_hits
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +52,34 @@ def test_restage_clears_dates_gone_from_export(spark, raw):
     assert out.count() == stage_events(shrunk).count()
 
 
+def test_merge_writes_only_dates_whose_input_changed(spark, tmp_path):
+    hits = pa.Table.from_pylist(made_up_hits(hits=60), schema=pq.read_schema(f"{sf_dir('odd')}/web_events.parquet"))
+    at = hits.schema.get_field_index("event_date")
+
+    def export(folder, date, rows):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        pq.write_table(hits.slice(0, rows).set_column(at, "event_date", pa.array([date] * rows)), tmp_path / folder / f"{date}.parquet")
+
+    def written():
+        return {str(f): f.stat().st_mtime_ns for f in tmp_path.glob("merged/event_date=*/*.parquet")}
+
+    def merge():
+        daily, intraday = str(tmp_path / "daily"), str(tmp_path / "intraday")
+        exports = [scan_event_shards(spark, path) for path in (daily, intraday)]
+        found = merge_intraday_shards(StagedTable(spark, str(tmp_path / "merged")), *exports, input_versions(spark, daily, intraday))
+        return {r["event_date"]: r["count"] for r in found.groupBy("event_date").count().collect()}
+
+    export("daily", "20260201", 10)
+    export("intraday", "20260201", 20)
+    export("intraday", "20260202", 30)
+    assert merge() == {"20260201": 10, "20260202": 30}
+    first = written()
+    assert merge() == {"20260201": 10, "20260202": 30} and written() == first
+    export("daily", "20260202", 40)
+    assert merge() == {"20260201": 10, "20260202": 40}
+    assert len(written().items() & first.items()) == sum("20260201" in f for f in first) > 0
+
+
 def test_merge_is_idempotent_and_follows_the_daily_export(spark, raw):
     intraday = scan_event_shards(spark, f"{sf_dir('odd')}/intraday_events.parquet")
     table = _fresh(spark, "merged")
