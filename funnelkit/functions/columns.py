@@ -61,3 +61,8 @@ def utc_hour(col: Column | str) -> Column:
 def shard_date(col: Column | str = "event_date") -> Column:
     """Parse an export shard name ``yyyyMMdd`` into a date (raises on malformed text)."""
     return F.to_date(_c(col), "yyyyMMdd")
+
+
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from one timestamp to a later one, truncated."""
+    return F.floor((ts_micros(end) - ts_micros(start)) / F.lit(1_000_000)).cast("long")

@@ -23,6 +23,7 @@ from funnelkit.operators import (
     orders,
     pages,
     profile,
+    propensity,
     quality,
     retention,
     revenue_test,
@@ -391,6 +392,11 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.abandoned_carts(raw_events(spark, data_dir))
 
 
+def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: str = "2026-04-24") -> DataFrame:
+    """How likely each recently active user is to purchase within seven days of the cutoff."""
+    return propensity.purchase_propensity(raw_events(spark, data_dir), cutoff)
+
+
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products in the same order, with their lift over chance."""
     wh = Warehouse.for_input(spark, data_dir)
@@ -499,6 +505,16 @@ def merge_intraday_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge(table, raw_events(spark, data_dir), intraday, versions)
 
 
+def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the derived layers up to date with the intraday shards; returns the sessions that changed."""
+    from funnelkit.plans.refresh import RefreshedLayers
+    from funnelkit.sources.events import export_version
+
+    version = export_version(spark, table_path(data_dir, "web_events"))
+    layers = RefreshedLayers(Warehouse.for_input(spark, data_dir), raw_events(spark, data_dir), version)
+    return layers.refresh(scan_event_shards(spark, table_path(data_dir, "intraday_events")))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen declared checks over the staged table and the layers built from it."""
     from funnelkit.operators.assignment import assign_groups as groups_of

@@ -51,7 +51,11 @@ def enrich_sessions(events: DataFrame, hash: str = "farmhash64") -> DataFrame:
     rollup and the arm is a function of the user id.  Rows of a NULL user
     match neither table and get NULL arm and attributes.  One shuffle, no join.
     """
-    facts = session_facts(events)
+    return enrich_facts(session_facts(events), hash)
+
+
+def enrich_facts(facts: DataFrame, hash: str = "farmhash64") -> DataFrame:
+    """:func:`enrich_sessions` of session facts that are there already."""
     known = F.col("user_pseudo_id").isNotNull()
     return facts.select(
         *SESSION_KEY,

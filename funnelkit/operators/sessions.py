@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.functions.columns import elapsed_seconds
 from funnelkit.operators.staging import in_session_events
 from funnelkit.schemas import FUNNEL_STEPS, SESSION_ATTRIBUTES, SESSION_KEY
 
@@ -68,10 +69,7 @@ def session_facts(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Dat
         F.max(F.when(is_purchase, F.col("transaction_id"))).alias("transaction_id"),
     ]
     facts = in_session_events(events).groupBy(*SESSION_KEY).agg(*aggs)
-    duration = F.floor(
-        (F.unix_micros("session_end_at") - F.unix_micros("session_start_at")) / F.lit(1_000_000)
-    ).cast("long")
-    return facts.withColumn("session_duration_seconds", duration)
+    return facts.withColumn("session_duration_seconds", elapsed_seconds("session_start_at", "session_end_at"))
 
 
 def build_sessions(events: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators.staging import stage_events
 from funnelkit.schemas import STAGED_EVENT_COLUMNS, STAGED_EVENT_DDL
-from funnelkit.sources.events import keep_shard_range, scan_event_shards
+from funnelkit.sources.events import file_digest, keep_shard_range, scan_event_shards
 from funnelkit.sources.tables import _exists, materialize_table
 
 COLUMNS = [n for n, _ in STAGED_EVENT_COLUMNS]
@@ -146,10 +146,9 @@ def input_versions(spark: SparkSession, daily: str, intraday: str) -> DataFrame:
     The version is a digest of the files that hold the date, with their sizes and
     times of change.  A date of the daily export takes its version from there alone.
     """
-    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
 
     def files(path: str, export: str) -> DataFrame:
-        held = scan_event_shards(spark, path).select("event_date", file.alias("file")).distinct()
+        held = scan_event_shards(spark, path).select("event_date", file_digest().alias("file")).distinct()
         digest = F.concat_ws(":", F.lit(export), F.count("*"), F.sum(F.col("file").cast("decimal(20,0)")))
         return held.groupBy("event_date").agg(digest.alias("version"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.schemas import RAW_EVENT_SCHEMA
@@ -27,6 +27,17 @@ def scan_event_shards(
     return keep_shard_range(raw, start, end)
 
 
+def file_digest() -> Column:
+    """Hash of the file that a row was read from, with its size and time of change."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+
+
+def export_version(spark: SparkSession, path: str) -> str:
+    """A short name of the present files of an export; it changes when any of them does."""
+    files = spark.read.schema("event_date string").parquet(path).select(file_digest().alias("file")).distinct()
+    return files.agg(F.lower(F.hex(F.xxhash64(F.count("*"), F.sum(F.col("file").cast("decimal(20,0)")))))).first()[0]
+
+
 def keep_shard_range(raw: DataFrame, start: str | None, end: str | None) -> DataFrame:
     """Keep hits whose shard ``event_date`` lies in the inclusive text range."""
     if start is not None:

@@ -63,18 +63,19 @@ def made_up_hits(seed: int = 4, users: int = 12, hits: int = 900) -> list[dict]:
         if rng.random() < 0.9:
             params.append({"key": "ga_session_id", "value": {"string_value": None, "int_value": rng.randint(1, 6)}})
         items = [
-            {"item_id": rng.choice([None, *"ABCDE"]), "price_in_usd": rng.choice([None, 1.5, 3.0]), "quantity": rng.choice([None, 1, 2]), "item_revenue_in_usd": rng.choice([None, 0.25, 4.0])}
+            {"item_id": rng.choice([None, *"ABCDE"]), "item_name": rng.choice([None, "", "Mug", "Cup", "Été"]), "item_category": rng.choice([None, "(not set)", "Bags", "Home"]), "price_in_usd": rng.choice([None, 1.5, 3.0]), "quantity": rng.choice([None, 1, 2]), "item_revenue_in_usd": rng.choice([None, 0.25, 4.0])}
             for _ in range(rng.randint(0, 3))
         ]
         order = {"transaction_id": rng.choice([None, "", "(not set)", *[f"T{i}" for i in range(40)]]), "purchase_revenue_in_usd": rng.choice([None, 5.0, 7.25, 12.0])}
         return {
-            "event_date": "20260202",
+            "event_date": rng.choice(["20260202", "20260204"]),
             "event_timestamp": START + rng.randint(0, 400) * HOUR,
             "event_name": name,
             "event_params": rng.sample(params, len(params)) if len(text["page_referrer"]) < 2 else params,
             "user_pseudo_id": user,
             "ecommerce": order if name.lower() == "purchase" else None,
             "items": rng.choice([None, items, items, items]),
+            "device": rng.choice([None, {"category": None}, {"category": "mobile"}, {"category": "desktop"}]),
             "geo": {"country": rng.choice([None, "", "Chile", "Malta"])},
         }
 

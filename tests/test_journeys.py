@@ -342,3 +342,98 @@ def test_experiment_eligibility(spark, folder, hits, tmp_path):
     readout = spark.read.parquet(jobs.Warehouse.for_input(spark, folder).path("marts", "eligible_experiment_mart")).first()
     known = Counter(fingerprint64_text(u) % 2 for (u, _), row in expected.items() if u is not None and row[-1])
     assert (readout.ctrl_sessions or 0, readout.test_sessions or 0) == (known[0], known[1])
+
+
+# ---- reports ------------------------------------------------------------------------
+
+
+def half_away(x: float, digits: int) -> float:
+    return math.copysign(math.floor(abs(x) * 10**digits + 0.5), x) / 10**digits
+
+
+def mean(values) -> float | None:
+    present = [v for v in values if v is not None]
+    return sum(present) / len(present) if present else None
+
+
+def purchased_lines(hits) -> list[dict]:
+    return [i for h in hits if h["event_name"] == "purchase" for i in h["items"] or []]
+
+
+def test_category_revenue(spark, folder, hits):
+    groups = defaultdict(list)
+    for i in purchased_lines(hits):
+        if i.get("item_category") not in (None, "", "(not set)", "Uncategorized Items"):
+            groups[i["item_category"]].append(i)
+    found = []
+    for category, own in groups.items():
+        revenue = [i["item_revenue_in_usd"] for i in own if i["item_revenue_in_usd"] is not None]
+        price = mean(i["price_in_usd"] for i in own)
+        products = len({i["item_name"] for i in own} - {None})
+        found.append((category, products, half_away(math.fsum(revenue), 0) if revenue else None, price and half_away(price, 2), len(own)))
+    best = sorted(found, key=lambda r: (r[2] is None, -(r[2] or 0), r[0]))[:12]
+    same(jobs.category_revenue(spark, folder).collect(), {r[:1]: r[1:] for r in best})
+
+
+def test_top_products(spark, folder, hits):
+    groups = defaultdict(list)
+    for i in purchased_lines(hits):
+        if i.get("item_name") not in (None, "", "(not set)"):
+            groups[i["item_name"], i["item_category"]].append(i["price_in_usd"])
+    best = sorted(groups, key=lambda k: (-len(groups[k]), k[0].encode(), k[1] is None, (k[1] or "").encode()))[:15]
+    prices = {k: mean(groups[k]) for k in best}
+    same(jobs.top_products(spark, folder).collect(), {k: (len(groups[k]), prices[k] and half_away(prices[k], 2)) for k in best}, keys=2)
+
+
+def test_daily_aov(spark, folder, hits):
+    days = defaultdict(list)
+    for h in hits:
+        if h["event_name"] == "purchase" and (h["ecommerce"] or {}).get("transaction_id") is not None:
+            days[datetime.strptime(h["event_date"], "%Y%m%d").date()].append(h["ecommerce"])
+    expected = {}
+    for day, own in days.items():
+        value = mean(e["purchase_revenue_in_usd"] for e in own)
+        expected[day,] = (value and half_away(value, 2), len({e["transaction_id"] for e in own}))
+    same(jobs.daily_aov(spark, folder).collect(), expected)
+
+
+def compared(n, x, m, y) -> tuple:
+    z = plain_z([(n, x), (m, y)])
+    return n, x, m, y, z, p_of(z)
+
+
+def test_experiment_by_device(spark, folder, hits):
+    devices = defaultdict(lambda: [0, 0, 0, 0])
+    for (user, _), own in in_sessions(hits).items():
+        device = max(((h["device"] or {}).get("category") for h in own), key=lambda c: text_order([c]))
+        counts = devices[None if user is None else device]
+        if user is not None:
+            arm = 2 * int(fingerprint64_text(user) % 2 != 0)
+            counts[arm] += 1
+            counts[arm + 1] += any(h["event_name"] == "purchase" for h in own)
+    expected = {}
+    for device, (n, x, m, y) in devices.items():
+        expected[device,] = (n, x, m, y, (y / m - x / n) * 100 if n and m else None, *compared(n, x, m, y)[4:])
+    same(jobs.experiment_by_device(spark, folder).collect(), expected)
+
+
+def test_user_level_experiment(spark, folder, hits):
+    (n, x), (m, y) = [(len(own), sum(map(max, own))) for own in arms_of(users_of(hits))]
+    z = plain_z([(n, x), (m, y)])
+    expected = (n, x, m, y, percent(divided(x, n)), percent(divided(y, m)), z, p_of(z))
+    same([(0, *r) for r in jobs.user_level_experiment(spark, folder).collect()], {(0,): expected})
+
+
+def test_experiment_cumulative_daily(spark, folder, hits):
+    days = defaultdict(lambda: [0, 0, 0, 0])
+    for (user, _), own in in_sessions(hits).items():
+        if user is not None:
+            counts = days[at(min(h["event_timestamp"] for h in own)).date()]
+            arm = 2 * int(fingerprint64_text(user) % 2 != 0)
+            counts[arm] += 1
+            counts[arm + 1] += any(h["event_name"] == "purchase" for h in own)
+    total, expected = [0, 0, 0, 0], {}
+    for day in sorted(days):
+        total = [a + b for a, b in zip(total, days[day])]
+        expected[day,] = compared(*total)
+    same(jobs.experiment_cumulative_daily(spark, folder).collect(), expected)
