@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelkit.operators.quality import DECLARED_CHECKS, Check, check_failures, with_status
 from funnelkit.sources.tables import Warehouse
