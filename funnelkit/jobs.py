@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelkit.operators import (
     acquisition,
     carts,
+    channels,
     clustered,
     commerce,
     distributions,
@@ -376,6 +377,13 @@ def attribute_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.write(credited, "marts", "attributed_orders")
 
 
+def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases shared among channels, by how many would be lost without each."""
+    wh = Warehouse.for_input(spark, data_dir)
+    sources = wh.write(acquisition.session_sources(raw_events(spark, data_dir)), "intermediate", "session_sources")
+    return channels.attribute_channels(sources)
+
+
 def page_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, how many sessions enter and leave there, and leave without having viewed a product."""
     wh = Warehouse.for_input(spark, data_dir)

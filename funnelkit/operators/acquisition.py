@@ -41,7 +41,7 @@ def hit_source(own_host: str = OWN_HOST) -> Column:
 
 
 def session_sources(raw: DataFrame, own_host: str = OWN_HOST) -> DataFrame:
-    """Per session: ``started`` (microseconds) and source, medium and campaign.
+    """Per session: ``started`` (microseconds), whether it ``purchased``, and source, medium and campaign.
 
     The earliest hit with a source decides; among hits of equal time it is the
     greatest source, medium and campaign.  Sessions without one are direct.
@@ -49,15 +49,17 @@ def session_sources(raw: DataFrame, own_host: str = OWN_HOST) -> DataFrame:
     hits it has.
     """
     hits = in_session_events(extract_event_params(raw, SOURCE_PARAMS)).select(
-        *SESSION_KEY, "event_timestamp", hit_source(own_host).alias("from")
+        *SESSION_KEY, "event_timestamp", hit_source(own_host).alias("from"), (F.col("event_name") == "purchase").alias("purchased")
     )
     first = F.max(F.when(F.col("from").isNotNull(), F.struct((-F.col("event_timestamp")).alias("age"), "from")))
-    found = hits.groupBy(*SESSION_KEY).agg(F.min("event_timestamp").alias("started"), first.alias("first"))
+    found = hits.groupBy(*SESSION_KEY).agg(
+        F.min("event_timestamp").alias("started"), F.max("purchased").alias("purchased"), first.alias("first")
+    )
     return found.select(
-        *SESSION_KEY, "started", *[F.coalesce(F.col(f"first.from.{c}"), F.lit(label)).alias(c) for c, label in DIRECT.items()]
+        *SESSION_KEY, "started", "purchased", *[F.coalesce(F.col(f"first.from.{c}"), F.lit(label)).alias(c) for c, label in DIRECT.items()]
     )
 
 
 def session_acquisition(raw: DataFrame, own_host: str = OWN_HOST) -> DataFrame:
     """Source, medium and campaign of every session, those of unknown users included."""
-    return session_sources(raw, own_host).drop("started")
+    return session_sources(raw, own_host).drop("started", "purchased")

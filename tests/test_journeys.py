@@ -7,12 +7,14 @@ from datetime import datetime, timedelta
 from itertools import combinations
 from urllib.parse import unquote_to_bytes, urlsplit
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from funnelkit import jobs
 from funnelkit.functions.farmhash import fingerprint64_text
+from funnelkit.operators.channels import attribute_channels
 
 from .conftest import sf_dir
 from .hits import HOUR, in_sessions, made_up_hits, param, read_hits, write_made_up
@@ -132,6 +134,52 @@ def test_attribute_orders(spark, folder, hits):
     same(jobs.attribute_orders(spark, folder).collect(), expected)
 
 
+def chance_to_purchase(steps: dict, removed=None) -> float:
+    """Chance that a walk from the start purchases, with every step into a removed channel ending it."""
+    states = [s for s in steps if s != removed]
+    place = {s: i for i, s in enumerate(states)}
+    onward, bought = np.eye(len(states)), np.zeros(len(states))
+    for state in states:
+        total = sum(steps[state].values())
+        for to, n in steps[state].items():
+            if to == "purchase":
+                bought[place[state]] = n / total
+            elif to in place:
+                onward[place[state], place[to]] -= n / total
+    return np.linalg.solve(onward, bought)[place["start"]]
+
+
+def test_data_driven_attribution(spark, folder, hits):
+    by_user = defaultdict(list)
+    found = sources(hits)
+    for (user, session), own in in_sessions(hits).items():
+        if user is not None:
+            bought = any(h["event_name"] == "purchase" for h in own)
+            by_user[user].append((min(h["event_timestamp"] for h in own), session, found[user, session][:2], bought))
+    steps, paid = defaultdict(Counter), 0
+    for visits in by_user.values():
+        state = "start"
+        for _, _, channel, bought in sorted(visits):
+            steps[state][channel] += 1
+            state = channel
+            if bought:
+                steps[state]["purchase"] += 1
+                state, paid = "start", paid + 1
+        if state != "start":
+            steps[state]["none"] += 1
+    counts = Counter(channel for visits in by_user.values() for _, _, channel, _ in visits)
+    whole = chance_to_purchase(steps) if paid else None
+    effects = {c: 1 - chance_to_purchase(steps, c) / whole if paid else None for c in counts}
+    expected = {c: (n, effects[c], paid * effects[c] / sum(effects.values()) if paid else None) for c, n in counts.items()}
+    same(jobs.data_driven_attribution(spark, folder).collect(), expected, keys=2)
+
+
+def test_attribution_without_purchases(spark):
+    rows = [("u", 1, 5, False, "a", "x"), ("u", 2, 5, False, "a", "x"), (None, 1, 1, True, "b", "x")]
+    sessions = spark.createDataFrame(rows, "user_pseudo_id string, session_id long, started long, purchased boolean, source string, medium string")
+    assert [tuple(r) for r in attribute_channels(sessions).collect()] == [("a", "x", 2, None, None)]
+
+
 # ---- pages, retention, carts -----------------------------------------------------
 
 
