@@ -23,7 +23,8 @@ from funnelkit.llm.secrets import find_secrets, mask_live
 #: Columns the stages work with; all others are only carried along.
 OWN = ("doc_id", "text", "lang", "source", "n_chars")
 #: A text is in none of the known languages if no language reaches this mean probability.
-LEAST_CERTAIN = 0.3
+#: Of 2,499 held-out texts in a known language one stayed below.
+LEAST_CERTAIN = 0.5
 
 
 def _carried(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -67,11 +68,19 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the packed token ids of each text, their number, and whether they decode to the text again."""
+    """Add ``token_ids`` (packed), ``n_tokens``, and ``intact``: whether they decode to the text again.
+
+    A NULL text counts as empty.  Own columns with these three names are
+    replaced; all others stay.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = decode_ids(encode_texts(docs, ranks), ranks)
+    kept = [c for c in docs.columns if c not in ("token_ids", "n_tokens", "intact")]
+    neutral = [c if c in OWN else f"_carried_{i}" for i, c in enumerate(kept)]
+    coded = decode_ids(encode_texts(docs.select(*[F.col(f"`{c}`") for c in kept]).toDF(*neutral), ranks), ranks)
     same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return coded.withColumns({"n_tokens": F.expr("octet_length(token_ids) div 4"), "intact": same}).drop("decoded")
+    size = F.expr("octet_length(token_ids) div 4")
+    coded = coded.select(*neutral, "token_ids", size.alias("n_tokens"), same.alias("intact"))
+    return coded.toDF(*kept, "token_ids", "n_tokens", "intact")
 
 
 STAGES = [
