@@ -52,6 +52,14 @@ OPENERS = (
     " le la les un une qui que quand comment combien si el los las una cuando donde como"
 ).split()
 
+#: Words of German.  It capitalises every noun, so a capital tells no name near one of them.
+GERMAN = (
+    "der dem ein eine einen einem einer eines und ist sind nicht mit von vom für wie viele auf hat haben wird werden wurde"
+    " sich auch oder aus bei nach zum zur im"
+).split()
+#: So many words before and after a capitalised word tell whether it stands in German text.
+GERMAN_REACH = 4
+
 _NUMBER, _NAME, _UNIT = (np.uint64(i) for i in (1, 2, 3))
 #: Keeps hashes of plain windows apart from those of template windows.
 _PLAIN = np.uint64(0x5BD1E9955BD1E995)
@@ -93,6 +101,14 @@ def _hashes(words: list[str]) -> np.ndarray:
     return hash_runs(data, ends - [len(w) for w in words], ends)
 
 
+def _near(marked: np.ndarray, at: np.ndarray, reach: int) -> np.ndarray:
+    """Whether a marked word stands within reach of each word, in the text that it is part of."""
+    before = np.concatenate(([0], np.cumsum(marked)))
+    places, sizes = np.arange(len(marked)), np.diff(at)
+    first = np.maximum(places - reach, np.repeat(at[:-1], sizes))
+    return before[np.minimum(places + reach + 1, np.repeat(at[1:], sizes))] > before[first]
+
+
 def _lower(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
     """The texts, and the same in lower case with every character at the same byte."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -153,7 +169,7 @@ def _find_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def find_words(texts: pa.Array) -> Iterator[Words]:
     """The words of each text."""
-    units, openers = _hashes(UNITS), _hashes(OPENERS)
+    units, openers, german = _hashes(UNITS), _hashes(OPENERS), _hashes(GERMAN)
     for (_, _, data, at), (_, _, low, _) in zip(*map(text_blocks, _lower(texts))):
         if not len(data):
             yield from (Words(*(np.zeros(0, np.uint64),) * 3, *(np.zeros(0, bool),) * 2) for _ in at[1:])
@@ -179,7 +195,7 @@ def find_words(texts: pa.Array) -> Iterator[Words]:
         close[1:] &= (starts[1:] == ends[:-1] + 1) & (data[starts[1:] - 1] == 0x20)
         unit = np.isin(words, units) & close & ~capital
         unit[1:] &= number[:-1]
-        name = capital & ~number & ~np.isin(words, openers)
+        name = capital & ~number & ~np.isin(words, openers) & ~_near(np.isin(words, german), counts, GERMAN_REACH)
         # Names of several words are one word of the template.  The upper half of a slot is
         # the name's first word, so "Ann Lee" may be "Ann" later on; the lower half has all words.
         joined = name & close
@@ -294,7 +310,9 @@ def find_contamination(
     a finding have no row; repeated rows have theirs once.  Items under five
     words, or of little but numbers, are found only if all their words and
     signs occur in a row; those of one or two words need a line to themselves.
-    A letter of a script without spaces counts as a word.  Texts that are NULL
+    A letter of a script without spaces counts as a word.  In German text, where
+    every noun has a capital, names count as ordinary words: a question with other
+    names is found by its windows without them.  Texts that are NULL
     or have no word are never found.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).distinct()

@@ -224,8 +224,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_
     Texts without words are in no group; of rows equal in id and text one stays.
     """
     marked = near_duplicates(docs, words, percent, id_col, text_col).where("kept")
-    alone = marked.where("class is null").select("row_key")
-    chosen = marked.where("class is not null").groupBy("class").agg(F.min("row_key").alias("row_key")).select("row_key")
-    kept = F.xxhash64(id_col, text_col).alias("_row_key")
-    chosen = chosen.unionByName(alone).distinct().withColumnRenamed("row_key", "_row_key")
-    return docs.select("*", kept).join(chosen, "_row_key").dropDuplicates(["_row_key"]).drop("_row_key")
+    # Hashes of different rows may be equal, so a row is known by its id too.
+    marked = marked.select("class", F.struct("row_key", F.col(id_col).alias("id")).alias("key"))
+    chosen = marked.where("class is not null").groupBy("class").agg(F.min("key").alias("key")).select("key.*")
+    chosen = chosen.unionByName(marked.where("class is null").select("key.*").distinct())
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(id_col).alias("id"), F.struct("*").alias("row"))
+    same = (rows["row_key"] == chosen["row_key"]) & rows["id"].eqNullSafe(chosen["id"])
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["row_key", "id"]).select("row.*")

@@ -9,13 +9,13 @@ import corpus_pipeline
 
 def test_stages_keep_columns_and_clean_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    docs = spark.read.parquet(folder + "/documents.parquet").withColumn("score", F.lit("own"))
+    docs = spark.read.parquet(folder + "/documents.parquet").withColumns({"score": F.lit("own"), "decoded": F.lit("own")})
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, corpus_pipeline.stored(stage(spark, docs, folder), "test")
         assert docs.columns == before.columns, name
         assert docs.count() > 0.85 * before.count(), name
     last = corpus_pipeline.tokenize(spark, docs, folder)
-    assert last.agg(F.min("intact")).first()[0] and last.where("score = 'own'").count() == docs.count()
+    assert last.agg(F.min("intact")).first()[0] and last.where("score = 'own' and decoded = 'own'").count() == docs.count()
 
 
 def test_stages_on_an_empty_table(spark):

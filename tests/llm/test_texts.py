@@ -216,6 +216,17 @@ def test_names_at_sentence_starts_and_of_several_words_may_change(spark):
     assert leaks(spark, docs, [question.format("Tom", "Ann", 5, 2)]) == {(0, 0), (1, 0), (2, 0)}
 
 
+def test_german_nouns_are_no_names(spark):
+    item = "Wie viele Äpfel hat der Junge in der Tasche, wenn er 5 Äpfel kauft und 2 Äpfel isst?"
+    docs = [
+        "Wie viele Hunde hat der Nachbar in der Wohnung, wenn er 3 Hunde kauft und 1 Katze sieht?",
+        "Frage: " + item.replace("5", "9").replace("2", "4"),
+        "Der Lehrer fragt. " + item,
+        "Text in English first. " + item.upper(),
+    ]
+    assert leaks(spark, docs, [item]) == {(1, 0), (2, 0), (3, 0)}
+
+
 def test_long_parts_of_long_items_are_found(spark):
     words = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "re", "sa", "ti") for b in ("ba", "do", "fe", "gi", "hu", "jo", "ke", "pa")]
     docs = [" ".join(["so", *words[a:b], "end"]) for a, b in ((0, 30), (20, 33), (20, 32))]
