@@ -23,7 +23,7 @@ from funnelkit.llm.secrets import find_secrets, mask_live
 #: Columns the stages work with; all others are only carried along.
 OWN = ("doc_id", "text", "lang", "source", "n_chars")
 #: A text is in none of the known languages if no language reaches this mean probability.
-#: Of 2,499 held-out texts in a known language one stayed below.
+#: Of 2,499 held-out texts in a known language at most two stayed below.
 LEAST_CERTAIN = 0.5
 
 
