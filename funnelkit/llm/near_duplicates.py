@@ -226,8 +226,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_
     marked = near_duplicates(docs, words, percent, id_col, text_col).where("kept")
     # Hashes of different rows may be equal, so a row is known by its id too.
     marked = marked.select("class", F.struct("row_key", F.col(id_col).alias("id")).alias("key"))
-    chosen = marked.where("class is not null").groupBy("class").agg(F.min("key").alias("key")).select("key.*")
-    chosen = chosen.unionByName(marked.where("class is null").select("key.*").distinct())
-    rows = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(id_col).alias("id"), F.struct("*").alias("row"))
-    same = (rows["row_key"] == chosen["row_key"]) & rows["id"].eqNullSafe(chosen["id"])
-    return rows.join(chosen, same, "left_semi").dropDuplicates(["row_key", "id"]).select("row.*")
+    chosen = marked.where("class is not null").groupBy("class").agg(F.min("key").alias("key")).select("key")
+    chosen = chosen.unionByName(marked.where("class is null").select("key"))
+    # One column as key: the join and the removal of repeated rows share a shuffle.
+    key = F.struct(F.xxhash64(id_col, text_col).alias("row_key"), F.col(id_col).alias("id")).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
