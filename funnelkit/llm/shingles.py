@@ -33,6 +33,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 BYTE_VALUES = mix(_LOWER.astype(np.uint64) + np.uint64(_ODD))
+#: Values that tell upper from lower case.
+CASED_VALUES = mix(np.arange(256, dtype=np.uint64) + np.uint64(_ODD))
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,11 +52,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return up[:n], down[:n]
 
 
-def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte runs ``data[start:end]``, A-Z in lower case."""
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """64-bit hashes of the byte runs ``data[start:end]``; by default, A-Z count as lower case."""
     up, down = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * up[:-1], out=sums[1:])
+    np.cumsum(values[data] * up[:-1], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 

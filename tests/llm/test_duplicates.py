@@ -2,6 +2,7 @@
 
 import random
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from funnelkit.llm.near_duplicates import drop_near_duplicates, near_duplicates,
 from funnelkit.llm.repeated_passages import SORT_BYTES, remove_repeats
 from funnelkit.llm.shingles import shingle_sets
 from funnelkit.llm.suffix_sort import suffix_array
+from funnelkit.sources.tables import shared_dir
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -97,6 +99,15 @@ def test_repeats_match_a_scan_of_all_strings(spark, sort_bytes):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
+def test_texts_without_repeats_are_not_stored(spark):
+    rng = random.Random(8)
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=20_000)), "x") for i in range(40)]
+    folder = Path(shared_dir(spark).removeprefix("file:"), "funnelkit-text")
+    before = set(folder.rglob("*.parquet"))
+    assert sum(r.n_removed for r in remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()) == 0
+    assert sum(f.stat().st_size for f in set(folder.rglob("*.parquet")) - before) < 100_000
+
+
 def test_fingerprints_follow_the_next_text(spark):
     rows = made_up_docs()
     texts = [t or "" for _, t, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""), reverse=True)]
